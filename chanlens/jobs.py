@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanlens.plans import cleaning, marts, pipeline, quality, reports
+from chanlens.plans import behaviour, cleaning, marts, pipeline, quality, reports
 from chanlens.session import new_run_folder
-from chanlens.sources.raw import read_staged
+from chanlens.sources.raw import read_raw_typed, read_staged
 from chanlens.sources.warehouse import Warehouse
 
 
@@ -239,3 +239,73 @@ def warehouse_sql(spark: SparkSession, root: str, query: str | None = None) -> D
         """
     )
 
+
+
+# -- behaviour -----------------------------------------------------------------------
+def raw_web_events(spark: SparkSession, root: str) -> DataFrame:
+    """Raw web events with their delivery columns, typed."""
+    return read_raw_typed(spark, root, "web_events")
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.daily_active_users(int_web_events(spark, root))
+
+
+def approx_distinct_users_daily(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.approx_distinct_users_daily(int_web_events(spark, root))
+
+
+def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.approx_campaign_reach(int_web_events(spark, root))
+
+
+def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.approx_revenue_quantiles(int_web_events(spark, root))
+
+
+def heavy_hitter_users(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.heavy_hitter_users(int_web_events(spark, root))
+
+
+def bot_traffic_flags(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.bot_traffic_flags(int_web_events(spark, root))
+
+
+def event_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.event_volume_by_hour(int_web_events(spark, root))
+
+
+def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.cohort_retention_weekly(int_web_events(spark, root))
+
+
+def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.time_to_purchase(int_web_events(spark, root))
+
+
+def user_funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.user_funnel_ordered(int_web_events(spark, root))
+
+
+def new_vs_returning_purchasers(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.new_vs_returning_purchasers(int_web_events(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.late_arrival_report(raw_web_events(spark, root))
+
+
+def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.duplicate_delivery_report(raw_web_events(spark, root))
+
+
+def top_landing_pages(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.top_landing_pages(raw_web_events(spark, root))
+
+
+def sessionize_web_events(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.sessionize_web_events(int_web_events(spark, root))
+
+
+def session_metrics_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.session_metrics_by_channel(sessionize_web_events(spark, root))
