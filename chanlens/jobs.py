@@ -11,9 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chanlens.plans import behaviour, cleaning, marts, pipeline, quality, reports
+from chanlens.plans import (
+    behaviour,
+    campaigns,
+    cleaning,
+    crm,
+    marts,
+    pipeline,
+    profiling,
+    quality,
+    reports,
+)
 from chanlens.session import new_run_folder
-from chanlens.sources.raw import read_raw_typed, read_staged
+from chanlens.sources.raw import read_raw_typed, read_source, read_staged
 from chanlens.sources.warehouse import Warehouse
 
 
@@ -309,3 +319,61 @@ def sessionize_web_events(spark: SparkSession, root: str) -> DataFrame:
 
 def session_metrics_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.session_metrics_by_channel(sessionize_web_events(spark, root))
+
+
+# -- CRM ---------------------------------------------------------------------------------
+def deals_by_lead_source(spark: SparkSession, root: str) -> DataFrame:
+    return crm.deals_by_lead_source(int_crm_sales(spark, root))
+
+
+def sales_rep_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return crm.sales_rep_leaderboard(int_crm_sales(spark, root))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return crm.revenue_reconciliation(purchases_to_deals(spark, root), int_crm_sales(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return crm.customer_lifetime_value(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+# -- campaigns ------------------------------------------------------------------------------
+def campaign_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_catalog(int_ad_spend(spark, root))
+
+
+def campaign_performance_daily(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.campaign_performance_daily(int_ad_spend(spark, root), int_web_events(spark, root))
+
+
+def funnel_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.funnel_by_campaign(int_web_events(spark, root))
+
+
+def top_campaigns_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.top_campaigns_by_revenue(int_web_events(spark, root), int_ad_spend(spark, root))
+
+
+def spend_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.spend_anomalies(int_ad_spend(spark, root))
+
+
+# -- profiling -------------------------------------------------------------------------------
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of the raw tables."""
+    names = ("ad_spend", "web_events", "crm_sales", "feed_lines")
+    return profiling.column_profile({n: read_source(spark, root, n) for n in names})
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.source_freshness(
+        read_source(spark, root, "ad_spend"),
+        read_source(spark, root, "web_events"),
+        read_source(spark, root, "crm_sales"),
+    )
+
+
+def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    a, e = int_ad_spend(spark, root), int_web_events(spark, root)
+    return profiling.mart_reconciliation(a, e, marts.channel_performance_daily(a, e))
