@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chanlens.plans import (
+    attribution,
     behaviour,
     campaigns,
     cleaning,
@@ -377,3 +378,55 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     a, e = int_ad_spend(spark, root), int_web_events(spark, root)
     return profiling.mart_reconciliation(a, e, marts.channel_performance_daily(a, e))
+
+
+# -- attribution -----------------------------------------------------------------------------
+def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.first_touch(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.last_touch(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def linear_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.linear(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def time_decay_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.time_decay(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def position_based_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.position_based(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def shapley_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.shapley(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def markov_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.markov(spark, int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def user_channel_paths(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.channel_paths(int_crm_sales(spark, root), int_web_events(spark, root))
+
+
+def cac_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.cac_last_touch(
+        int_ad_spend(spark, root), int_crm_sales(spark, root), int_web_events(spark, root)
+    )
+
+
+def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    deals, events = int_crm_sales(spark, root), int_web_events(spark, root)
+    return attribution.compare_models(
+        {
+            "first_touch": attribution.first_touch(deals, events),
+            "last_touch": attribution.last_touch(deals, events),
+            "linear": attribution.linear(deals, events),
+            "time_decay": attribution.time_decay(deals, events),
+            "position_based": attribution.position_based(deals, events),
+        }
+    )
