@@ -17,6 +17,7 @@ from chanlens.plans import (
     campaigns,
     cleaning,
     crm,
+    loads,
     marts,
     pipeline,
     profiling,
@@ -24,7 +25,8 @@ from chanlens.plans import (
     reports,
 )
 from chanlens.session import new_run_folder
-from chanlens.sources.raw import read_raw_typed, read_source, read_staged
+from chanlens.sources import feeds
+from chanlens.sources.raw import STAGING_COLUMNS, read_raw_typed, read_source, read_staged
 from chanlens.sources.warehouse import Warehouse
 
 
@@ -430,3 +432,86 @@ def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
             "position_based": attribution.position_based(deals, events),
         }
     )
+
+
+# -- raw feeds, loads and merges ------------------------------------------------------------
+def feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_source(spark, root, "feed_lines")
+
+
+def _parse_and_keep(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Parse one source's delivered files; write loaded rows and quarantine."""
+    folder = new_run_folder(spark, f"load_{source}")
+    parsed_path = f"{folder}/parsed"
+    feeds.parse_source(feed_lines(spark, root), source).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    feeds.quarantined(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return feeds.accepted(parsed)
+
+
+def load_ad_spend_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed ad spend rows from the delivered CSV files; bad lines quarantined."""
+    return _parse_and_keep(spark, root, "ad_spend")
+
+
+def load_web_events_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    """Typed web events from the delivered JSON Lines; bad lines quarantined."""
+    return _parse_and_keep(spark, root, "web_events")
+
+
+def load_crm_sales_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Typed CRM deal rows from the delivered CSV files; bad lines quarantined."""
+    return _parse_and_keep(spark, root, "crm_sales")
+
+
+def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: line counts, repeats, header drift, rejected lines."""
+    return feeds.file_audit(feed_lines(spark, root))
+
+
+def _initial_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    deals = read_raw_typed(spark, root, "crm_sales").select(*loads.DEAL_COLUMNS)
+    return {"ad_spend": int_ad_spend(spark, root), "events": int_web_events(spark, root), "deals": deals}
+
+
+def _delivery(spark: SparkSession, root: str, sources: tuple[str, ...]) -> Warehouse:
+    wh = Warehouse(spark, new_run_folder(spark, "delivery"))
+    loads.load_delivery(spark, wh, feed_lines(spark, root), _initial_tables(spark, root), sources=sources)
+    return wh
+
+
+def ad_spend_delivery_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned ad spend with the delivered ad spend upserted by campaign and day."""
+    return _delivery(spark, root, ("ad_spend",)).read(loads.DeliveryTables().ad_spend)
+
+
+def incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned events with the delivered events appended once per event_id."""
+    return _delivery(spark, root, ("web_events",)).read(loads.DeliveryTables().events)
+
+
+def crm_deal_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """One current version of every deal from the table and the delivery."""
+    return _delivery(spark, root, ("crm_sales",)).read(loads.DeliveryTables().deals)
+
+
+def load_feed_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Load every delivered file once and report each file's status."""
+    wh = Warehouse(spark, new_run_folder(spark, "delivery"))
+    return loads.load_delivery(spark, wh, feed_lines(spark, root), _initial_tables(spark, root))
+
+
+# -- exports -------------------------------------------------------------------------------
+def export_ad_spend_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write cleaned ad spend as headered CSV and read it back by header name."""
+    path = f"{new_run_folder(spark, 'export')}/ad_spend_csv"
+    loads.write_csv(int_ad_spend(spark, root), path)
+    return loads.read_csv_by_header(spark, path, STAGING_COLUMNS["stg_ad_spend"])
+
+
+def export_web_events_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    """Write cleaned events as strict JSON Lines and read them back."""
+    path = f"{new_run_folder(spark, 'export')}/web_events_jsonl"
+    loads.write_jsonl(int_web_events(spark, root), path)
+    schema = ", ".join(f"`{n}` {t}" for n, t in STAGING_COLUMNS["stg_web_events"])
+    return loads.read_jsonl(spark, path, schema)
