@@ -524,7 +524,8 @@ sessions AS (
   SELECT user_id, CAST(session_index AS INTEGER) AS session_index, min(timestamp) AS session_start,
          max(timestamp) AS session_end, count(*) AS n_events,
          count(*) FILTER (WHERE event_type = 'page_view') AS n_page_views,
-         bool_or(event_type = 'signup') AS has_signup, bool_or(event_type = 'purchase') AS has_purchase,
+         bool_or(coalesce(event_type = 'signup', false)) AS has_signup,
+         bool_or(coalesce(event_type = 'purchase', false)) AS has_purchase,
          CAST(coalesce(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE event_type = 'purchase'), 0)
               AS DOUBLE) AS revenue,
          arg_min_null(utm_channel, pos) AS entry_channel
