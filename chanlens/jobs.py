@@ -10,6 +10,7 @@ exports, loads and merges) write under the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chanlens.plans import (
     attribution,
@@ -19,6 +20,7 @@ from chanlens.plans import (
     crm,
     loads,
     marts,
+    models,
     pipeline,
     profiling,
     quality,
@@ -211,8 +213,6 @@ def dq_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_check_details(spark: SparkSession, root: str) -> DataFrame:
     """The detail text of every check in both suites."""
-    from pyspark.sql import functions as F
-
     s = staging_quality_checks(spark, root).select(F.lit("staging").alias("stage"), "ordinal", "detail")
     g = gate_results(spark, root).select(F.lit("gate").alias("stage"), "ordinal", "detail")
     return s.unionByName(g)
@@ -515,3 +515,43 @@ def export_web_events_jsonl(spark: SparkSession, root: str) -> DataFrame:
     loads.write_jsonl(int_web_events(spark, root), path)
     schema = ", ".join(f"`{n}` {t}" for n, t in STAGING_COLUMNS["stg_web_events"])
     return loads.read_jsonl(spark, path, schema)
+
+
+# -- predictive jobs ---------------------------------------------------------------------------
+def purchase_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's chance to purchase after the cutoff, from behaviour before it.
+
+    Also reports the area under the ROC curve against the realised labels,
+    written under the work folder and printed.
+    """
+    events, deals = int_web_events(spark, root), int_crm_sales(spark, root)
+    folder = new_run_folder(spark, "propensity")
+    scores_path = f"{folder}/scores"
+    models.purchase_propensity(events, deals).write.mode("overwrite").parquet(scores_path)
+    scores = spark.read.parquet(scores_path)
+    auc = models.roc_auc(scores, models.purchase_labels(events, models.PROPENSITY_CUTOFF, None))
+    spark.createDataFrame([(auc,)], "area_under_roc double").write.mode("overwrite").json(f"{folder}/report")
+    print(f"purchase_propensity_model: area under ROC = {auc:.4f}")
+    return scores
+
+
+def deal_close_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Chance and expected value of each open deal closing within 30 days."""
+    deals = read_raw_typed(spark, root, "crm_sales")
+    as_of = deals.agg(F.max("synced_at")).first()[0]
+    return models.deal_close_forecast(deals, int_web_events(spark, root), as_of)
+
+
+def channel_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily purchase revenue per channel for the week after the history."""
+    return models.channel_revenue_forecast(daily_mart(spark, root))
+
+
+def marketing_mix_model(spark: SparkSession, root: str) -> DataFrame:
+    """Channel response to adstocked spend and incremental return."""
+    return models.marketing_mix_model(daily_mart(spark, root))
+
+
+def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
+    """The paid budget split that maximises modelled revenue."""
+    return models.budget_reallocation(marketing_mix_model(spark, root))
