@@ -20,7 +20,6 @@ Check kinds:
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from chanlens.functions.text import percent_text
 from chanlens.operators.orphans import mark_orphans
+from chanlens.plans.cleaning import CLEANED_SQL
 
 RESULT_COLUMNS = [
     "ordinal",
@@ -282,18 +282,6 @@ def summarize(results: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def summary_to_dict(row) -> dict:
-    """A collected summary row as a plain JSON-ready dictionary."""
-    d = row.asDict(recursive=True)
-    return d
-
-
-def write_summary(summary_row: dict, path: str) -> None:
-    """Save one suite summary as a JSON document on a local or mounted path."""
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(summary_row, fh, indent=2)
-
-
 def before_after(staging_summary: DataFrame, gate_summary: DataFrame) -> DataFrame:
     """Passed, failed and total checks for the raw and cleaned stages."""
     return staging_summary.unionByName(gate_summary).select(
@@ -313,3 +301,92 @@ def gate(results: DataFrame) -> int:
     if fatal:
         raise GateFailedError(f"quality gate failed: {fatal} fatal check(s)")
     return 0
+
+
+# -- reference SQL ------------------------------------------------------------------------
+# DuckDB SQL stating the results of both suites, over the raw tables.
+
+
+def _suite_sql(prefix: str, severity: str) -> str:
+    ad, ev, cr = f"{prefix}_ad_spend", f"{prefix}_web_events", f"{prefix}_crm_sales"
+    fatal = "true" if severity == "fail" else "false"
+
+    def uniq(ordinal: int, table: str, key: str, expr: str) -> str:
+        return f"""SELECT {ordinal} AS ordinal, 'uniqueness({key})' AS check_name, '{table}' AS table_name,
+               count(*) - count(DISTINCT {expr}) AS n_violations,
+               CASE WHEN count(*) - count(DISTINCT {expr}) = 0 THEN 'no duplicates'
+                    ELSE (count(*) - count(DISTINCT {expr})) || ' duplicate {key} value(s) out of '
+                         || count(*) || ' rows' END AS detail,
+               count(*) - count(DISTINCT {expr}) = 0 AS passed
+        FROM {table}"""
+
+    def complete(ordinal: int, table: str, col: str, threshold: float) -> str:
+        rate = f"CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE {col} IS NULL) / count(*) END"
+        return f"""SELECT {ordinal}, 'completeness({col})', '{table}',
+               count(*) FILTER (WHERE {col} IS NULL),
+               (count(*) FILTER (WHERE {col} IS NULL)) || '/' || count(*) || ' nulls ('
+                 || printf('%.1f', ({rate}) * 100) || '%), threshold ' || printf('%.1f', {threshold} * 100) || '%',
+               ({rate}) <= {threshold}
+        FROM {table}"""
+
+    def spend_range(ordinal: int) -> str:
+        return f"""SELECT {ordinal}, 'value_range(spend)', '{ad}', count(*) FILTER (WHERE spend < 0),
+               CASE WHEN count(*) FILTER (WHERE spend < 0) = 0 THEN 'all values in range'
+                    ELSE count(*) FILTER (WHERE spend < 0) || ' row(s) outside [0, None]' END,
+               count(*) FILTER (WHERE spend < 0) = 0
+        FROM {ad}"""
+
+    def refs(ordinal: int) -> str:
+        n = (
+            f"(SELECT count(*) FROM {ev} WHERE utm_campaign_id IS NOT NULL "
+            f"AND utm_campaign_id NOT IN (SELECT DISTINCT campaign_id FROM {ad}))"
+        )
+        return f"""SELECT {ordinal}, 'referential_integrity({ev}.utm_campaign_id -> {ad}.campaign_id)', '{ev}',
+               {n}, CASE WHEN {n} = 0 THEN 'all references resolve'
+                         ELSE {n} || ' orphan reference(s) with no matching {ad}.campaign_id' END,
+               {n} = 0"""
+
+    key = "campaign_id || date"
+    key_expr = "campaign_id || CAST(date AS VARCHAR)"
+    if prefix == "stg":
+        parts = [
+            uniq(1, ad, key, key_expr),
+            complete(2, ad, "clicks", 0.02),
+            spend_range(3),
+            uniq(4, ev, "event_id", "event_id"),
+            refs(5),
+            uniq(6, cr, "deal_id", "deal_id"),
+            complete(7, cr, "close_date", 0.0),
+        ]
+    else:
+        parts = [
+            uniq(1, ad, key, key_expr),
+            uniq(2, ev, "event_id", "event_id"),
+            uniq(3, cr, "deal_id", "deal_id"),
+            refs(4),
+            spend_range(5),
+        ]
+    union = "\nUNION ALL\n".join(parts)
+    return f"""r AS ({union}),
+{prefix}_results AS (
+  SELECT CAST(ordinal AS INTEGER) AS ordinal, check_name, table_name, passed, '{severity}' AS severity,
+         CAST(n_violations AS BIGINT) AS n_violations, detail, (NOT passed) AND {fatal} AS fatal
+  FROM r)"""
+
+
+STAGING_QUALITY_CHECKS_SQL = f"WITH {CLEANED_SQL}, {_suite_sql('stg', 'warn')} SELECT * FROM stg_results"
+
+GATE_RESULTS_SQL = f"WITH {CLEANED_SQL}, {_suite_sql('int', 'fail')} SELECT * FROM int_results"
+
+DQ_CHECK_DETAILS_SQL = f"""WITH {CLEANED_SQL}, {_suite_sql('stg', 'warn')}
+SELECT 'staging' AS stage, ordinal, detail FROM stg_results
+UNION ALL
+SELECT 'gate', ordinal, detail FROM ({GATE_RESULTS_SQL})"""
+
+REPORT_DQ_BEFORE_AFTER_SQL = f"""
+SELECT 'staging' AS stage, count(*) FILTER (WHERE passed) AS passed, count(*) FILTER (WHERE NOT passed) AS failed,
+       count(*) AS total
+FROM ({STAGING_QUALITY_CHECKS_SQL})
+UNION ALL
+SELECT 'gate', count(*) FILTER (WHERE passed), count(*) FILTER (WHERE NOT passed), count(*)
+FROM ({GATE_RESULTS_SQL})"""
