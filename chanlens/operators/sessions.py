@@ -11,13 +11,13 @@ traffic. So the work is split by (user, time chunk):
 
 1. Within each chunk a window with ``lag`` finds session starts and numbers
    them locally. Chunks spread a busy user over many tasks.
-2. One summary row per (user, chunk) - first and last time, local session
-   count - is small. A window over the summaries per user decides whether a
-   chunk's first session continues the previous chunk's last one, and gives
-   each chunk the number of sessions started before it.
-3. The summaries join back to the events on (user, chunk), which yields a
-   global session index; sessions are then plain aggregates, so a session
-   spanning many chunks is combined partially before any shuffle.
+2. Events are aggregated into fragments, one per (user, chunk, local
+   session). The data is already partitioned by (user, chunk), so this
+   needs no further shuffle, and fragments are far fewer than events.
+3. A window over each user's fragments decides whether a fragment continues
+   the previous one (it opens its chunk and follows the previous fragment's
+   end within the gap) and numbers sessions with a running sum.
+4. Fragments are combined into sessions by aggregation.
 """
 
 from __future__ import annotations
@@ -25,22 +25,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanlens.functions.numeric import count_type, money_sum
 from chanlens.functions.timefn import micros_between
 
 SESSION_GAP_SECONDS = 30 * 60
 CHUNK_SECONDS = 86_400
 
 
-def assign_sessions(
+def _first_key():
+    return F.struct(
+        F.col("timestamp").alias("t"),
+        F.col("event_id").isNull().alias("n"),
+        F.col("event_id").alias("i"),
+        F.col("utm_channel").alias("channel"),
+    )
+
+
+def session_fragments(
     events: DataFrame,
     gap_seconds: int = SESSION_GAP_SECONDS,
     chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
-    """Add ``session_index`` (1-based within each user) to every event.
-
-    Expects non-NULL ``user_id`` and ``timestamp``.
-    """
+    """Per (user, chunk, local session): its span, counts and first event."""
     gap = gap_seconds * 1_000_000
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     ev = events.withColumn(
@@ -49,32 +54,22 @@ def assign_sessions(
     order = [F.col("timestamp").asc(), F.col("event_id").asc_nulls_last()]
     w_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*order)
     prev = F.lag("timestamp").over(w_chunk)
-    starts = prev.isNull() | (micros_between(prev, F.col("timestamp")) > gap)
-    local = ev.withColumn("_start", starts.cast("int")).withColumn(
+    starts = (prev.isNull() | (micros_between(prev, F.col("timestamp")) > gap)).cast("int")
+    local = ev.withColumn("_start", starts).withColumn(
         "_local",
         F.sum("_start").over(w_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    summary = local.groupBy("user_id", "_chunk").agg(
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-        F.max("_local").alias("_n_local"),
-    )
-    w_user = Window.partitionBy("user_id").orderBy("_chunk")
-    prev_last = F.lag("_last").over(w_user)
-    continues = prev_last.isNotNull() & (micros_between(prev_last, F.col("_first")) <= gap)
-    summary = summary.withColumn("_cont", continues.cast("int")).withColumn(
-        "_started", F.col("_n_local") - F.col("_cont")
-    )
-    summary = summary.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_started").over(w_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("user_id", "_chunk", "_offset", "_cont")
-    joined = local.join(summary, ["user_id", "_chunk"])
-    index = F.col("_offset") + F.col("_local") - F.col("_cont")
-    return joined.withColumn("session_index", index.cast("int")).drop(
-        "_chunk", "_start", "_local", "_offset", "_cont"
+    return local.groupBy("user_id", "_chunk", "_local").agg(
+        F.min("timestamp").alias("start"),
+        F.max("timestamp").alias("end"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("event_type") == "page_view").alias("n_page_views"),
+        F.count_if(F.col("event_type") == "signup").alias("n_signups"),
+        F.count_if(F.col("event_type") == "purchase").alias("n_purchases"),
+        F.sum(
+            F.when(F.col("event_type") == "purchase", F.col("revenue").cast("decimal(28,6)"))
+        ).alias("revenue"),
+        F.min(_first_key()).alias("first"),
     )
 
 
@@ -84,23 +79,23 @@ def sessionize(
     chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """One row per session of the events with a user and a timestamp."""
+    gap = gap_seconds * 1_000_000
     base = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    tagged = assign_sessions(base, gap_seconds, chunk_seconds)
-    first = F.min(
-        F.struct(
-            F.col("timestamp"),
-            F.col("event_id").isNull(),
-            F.col("event_id"),
-            F.col("utm_channel").alias("channel"),
-        )
+    frags = session_fragments(base, gap_seconds, chunk_seconds)
+    w_user = Window.partitionBy("user_id").orderBy("_chunk", "_local")
+    prev_end = F.lag("end").over(w_user)
+    continues = (F.col("_local") == 1) & prev_end.isNotNull() & (micros_between(prev_end, F.col("start")) <= gap)
+    numbered = frags.withColumn("_new", (~continues).cast("int")).withColumn(
+        "session_index",
+        F.sum("_new").over(w_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
     )
-    return tagged.groupBy("user_id", "session_index").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).cast("long").alias("n_events"),
-        count_type("event_type", "page_view").alias("n_page_views"),
-        (F.count_if(F.col("event_type") == "signup") > 0).alias("has_signup"),
-        (F.count_if(F.col("event_type") == "purchase") > 0).alias("has_purchase"),
-        money_sum(F.when(F.col("event_type") == "purchase", F.col("revenue"))).alias("revenue"),
-        first["channel"].alias("entry_channel"),
+    return numbered.groupBy("user_id", "session_index").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("n_events").cast("long").alias("n_events"),
+        F.sum("n_page_views").cast("long").alias("n_page_views"),
+        (F.sum("n_signups") > 0).alias("has_signup"),
+        (F.sum("n_purchases") > 0).alias("has_purchase"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+        F.min("first")["channel"].alias("entry_channel"),
     )
