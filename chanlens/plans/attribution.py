@@ -19,12 +19,12 @@ among its distinct channels.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlens.functions.numeric import exact_sum, money_sum, ratio
 from chanlens.functions.timefn import seconds_between
-from chanlens.operators.sequence import collapsed_path, last_in_group, with_previous
+from chanlens.operators.sequence import collapsed_path, time_chunk
 from chanlens.plans.cleaning import CLEANED_SQL
 
 LOOKBACK_DAYS = 30
@@ -242,8 +242,8 @@ def compare_models(models: dict[str, DataFrame]) -> DataFrame:
 
 
 # -- Markov chain ----------------------------------------------------------------------------
-def journey_steps(int_crm_sales: DataFrame, int_web_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Journey rows (journey, ts, tie, channel) and journey ends (journey, end state).
+def journey_steps(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
+    """Journey rows: (journey, timestamp, event_id, channel, end state).
 
     Converting journeys are each conversion's touches, ending in 'conv';
     every other known user contributes their events' channels, ending in
@@ -269,23 +269,44 @@ def journey_steps(int_crm_sales: DataFrame, int_web_events: DataFrame) -> tuple[
             F.lit("null").alias("end"),
         )
     )
-    steps = t.unionByName(others)
-    ends = steps.groupBy("journey").agg(F.first("end").alias("end"))
-    return steps, ends
+    return t.unionByName(others)
 
 
-def transition_counts(steps: DataFrame, ends: DataFrame) -> DataFrame:
+def transition_counts(steps: DataFrame) -> DataFrame:
     """Counts of (from, to) transitions over collapsed journeys.
 
-    A step whose channel equals the one before it is a repeat and is dropped;
-    the predecessor of a kept step is then exactly its collapsed predecessor.
+    Consecutive repeats collapse, so a transition is counted only between
+    different states. Steps are split by (journey, day chunk): transitions
+    inside a chunk come from ``lag``; those across chunk boundaries, from
+    'start' and into the end state come from a per-chunk summary (first and
+    last channel), ordered per journey. No journey is gathered in one task.
     """
-    prev = with_previous(steps, ["journey"], "timestamp", "event_id", "channel", prev="prev")
-    kept = prev.where(F.col("prev").isNull() | (F.col("prev") != F.col("channel")))
-    inner = kept.select(F.coalesce("prev", F.lit("start")).alias("src"), F.col("channel").alias("dst"))
-    last = last_in_group(steps, ["journey"], "timestamp", "event_id", "channel").join(ends, "journey")
-    final = last.select(F.col("last").alias("src"), F.col("end").alias("dst"))
-    return inner.unionByName(final).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    t = steps.withColumn("_chunk", time_chunk("timestamp"))
+    w = Window.partitionBy("journey", "_chunk").orderBy(F.col("timestamp").asc(), F.col("event_id").asc_nulls_last())
+    prev = F.lag("channel").over(w)
+    inner = (
+        t.withColumn("_prev", prev)
+        .where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("channel")))
+        .select(F.col("_prev").alias("src"), F.col("channel").alias("dst"))
+    )
+    key = F.struct(
+        F.col("timestamp").alias("t"),
+        F.col("event_id").isNull().alias("n"),
+        F.col("event_id").alias("i"),
+        F.col("channel").alias("c"),
+    )
+    chunks = t.groupBy("journey", "_chunk").agg(
+        F.min(key)["c"].alias("first"), F.max(key)["c"].alias("last"), F.first("end").alias("end")
+    )
+    wj = Window.partitionBy("journey").orderBy("_chunk")
+    chunks = chunks.withColumn("_prev_last", F.lag("last").over(wj)).withColumn(
+        "_next", F.lead("_chunk").over(wj)
+    )
+    entry = chunks.where(
+        F.col("_prev_last").isNull() | (F.col("_prev_last") != F.col("first"))
+    ).select(F.coalesce("_prev_last", F.lit("start")).alias("src"), F.col("first").alias("dst"))
+    exits = chunks.where(F.col("_next").isNull()).select(F.col("last").alias("src"), F.col("end").alias("dst"))
+    return inner.unionByName(entry).unionByName(exits).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _conversion_probability(counts: dict, channels: list[str], removed: str | None) -> float:
@@ -319,8 +340,7 @@ def markov(spark: SparkSession, int_crm_sales: DataFrame, int_web_events: DataFr
     channel, so solving it (a few small linear systems) happens on the
     driver from that aggregate.
     """
-    steps, ends = journey_steps(int_crm_sales, int_web_events)
-    rows = transition_counts(steps, ends).collect()
+    rows = transition_counts(journey_steps(int_crm_sales, int_web_events)).collect()
     counts = {(r["src"], r["dst"]): r["n"] for r in rows}
     channels = sorted({s for s, _ in counts if s != "start"} | {d for _, d in counts if d not in ("conv", "null")})
     base = _conversion_probability(counts, channels, None)

@@ -10,8 +10,8 @@ results.
 * ``dedupe`` emits each event_id once - the copy with the least
   received_at - and quarantines rows without an event_id. Within a batch
   the survivor is an aggregate (min by received_at and then every column);
-  across batches, ids already in the sink are removed with a left anti
-  join against the sink's id column.
+  across batches, the sink's id column is semi-joined with the batch's ids
+  (the small side) and the ids found are removed from the batch.
 * ``channel_daily`` keeps per (day, channel) partial counts in a state
   table (one row per day and channel, so it stays small) and emits a day
   once the stream has passed the day's end plus the lateness limit, i.e.
@@ -123,7 +123,16 @@ class DedupeSink:
             *[F.col(f"_b.{c}.v").alias(c) for c in others],
             F.col("_b.received_at").alias("received_at"),
         ).select(*RAW_EVENT_COLUMNS)
-        seen = self.read(spark).where(F.col("batch") != batch_id).select("event_id")
+        # The batch's ids are few; the sink's are many. A semi join with the
+        # batch's ids on the build side scans the sink's id column once, with
+        # no shuffle of it, and yields the (few) ids already emitted.
+        ids = first.select("event_id")
+        seen = (
+            self.read(spark)
+            .where(F.col("batch") != batch_id)
+            .select("event_id")
+            .join(ids, "event_id", "left_semi")
+        )
         fresh = first.join(seen, "event_id", "left_anti")
         path = _write_batch(fresh, self.events, batch_id)
         return spark.read.parquet(path)
