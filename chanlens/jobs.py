@@ -233,25 +233,37 @@ def elt_run(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.elt_run(spark, a, e, c, new_run_folder(spark, "warehouse")).row_counts
 
 
+def register_layers(spark: SparkSession, root: str) -> list[str]:
+    """Register the staged, cleaned and mart tables as views by their names."""
+    a, e, c = pipeline.read_raw(spark, root)
+    layers = pipeline.build_layers(a, e, c)
+    for name, df in layers.items():
+        df.createOrReplaceTempView(name)
+    return sorted(layers)
+
+
+DEFAULT_ANALYST_SQL = """
+SELECT m.channel, m.total_spend, m.new_customers, m.cac,
+       f.page_views, f.signups, f.purchases,
+       (SELECT count(*) FROM int_web_events e WHERE e.utm_channel = m.channel) AS cleaned_events
+FROM mart_customer_acquisition_cost m
+LEFT JOIN mart_funnel_conversion f ON f.channel = m.channel
+"""
+
+
+#: Reference SQL for the default analyst query, over the raw tables.
+DEFAULT_ANALYST_REFERENCE_SQL = f"WITH {marts.MARTS_SQL} {DEFAULT_ANALYST_SQL}"
+
+
 def warehouse_sql(spark: SparkSession, root: str, query: str | None = None) -> DataFrame:
-    """Run the batch, then answer ad hoc SQL over the published tables.
+    """Answer ad hoc SQL over the staged, cleaned and mart tables by name.
 
-    The default query lists every mart row count by name, joining layers.
+    The nine tables are registered as views over their lazy plans, so the
+    query is optimised together with the layers it reads. Published tables
+    of a warehouse folder can be queried the same way with ``Warehouse.sql``.
     """
-    a, e, c = pipeline.read_raw(spark, root)
-    folder = new_run_folder(spark, "warehouse")
-    pipeline.elt_run(spark, a, e, c, folder)
-    wh = Warehouse(spark, folder)
-    return wh.sql(
-        query
-        or """
-        SELECT m.channel, m.total_spend, m.new_customers, m.cac,
-               f.page_views, f.signups, f.purchases
-        FROM mart_customer_acquisition_cost m
-        LEFT JOIN mart_funnel_conversion f ON f.channel = m.channel
-        """
-    )
-
+    register_layers(spark, root)
+    return spark.sql(query or DEFAULT_ANALYST_SQL)
 
 
 # -- behaviour -----------------------------------------------------------------------
