@@ -197,12 +197,21 @@ def _suite_summaries(spark: SparkSession, root: str) -> DataFrame:
     return s.unionByName(g)
 
 
-def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """The gate's five results; saves the summary, raises when any is fatal."""
-    results = gate_results(spark, root)
+def quality_gate(spark: SparkSession, root: str, block: bool = False) -> DataFrame:
+    """The gate's five results, after saving the gate summary.
+
+    The summary is written before anything is decided. With ``block=True``
+    the job then raises ``GateFailedError`` when a check is fatal, which is
+    what ``elt_run`` does before publishing; by default it returns the
+    results so the verdict can be inspected.
+    """
     folder = new_run_folder(spark, "dq_reports")
+    results_path = f"{folder}/gate_results"
+    gate_results(spark, root).write.mode("overwrite").parquet(results_path)
+    results = spark.read.parquet(results_path)
     pipeline.save_summary(spark, quality.summarize(results, "gate"), f"{folder}/gate")
-    quality.gate(results)
+    if block:
+        quality.gate(results)
     return results
 
 
