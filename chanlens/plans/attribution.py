@@ -436,3 +436,21 @@ SELECT s.channel, s.total_spend, coalesce(k.new_customers, 0) AS new_customers,
        coalesce(k.total_revenue, 0) AS total_revenue,
        CASE WHEN coalesce(k.new_customers, 0) > 0 THEN round(s.total_spend / k.new_customers, 2) END AS cac
 FROM s LEFT JOIN k ON s.channel = k.channel"""
+
+ATTRIBUTION_MODEL_COMPARISON_SQL = f"""WITH m AS (
+  SELECT 'first_touch' AS model, * FROM ({FIRST_TOUCH_ATTRIBUTION_SQL})
+  UNION ALL SELECT 'last_touch', * FROM ({LAST_TOUCH_ATTRIBUTION_SQL})
+  UNION ALL SELECT 'linear', * FROM ({LINEAR_ATTRIBUTION_SQL})
+  UNION ALL SELECT 'time_decay', * FROM ({TIME_DECAY_ATTRIBUTION_SQL})
+  UNION ALL SELECT 'position_based', * FROM ({POSITION_BASED_ATTRIBUTION_SQL})),
+w AS (
+  SELECT channel,
+         coalesce(sum(attributed_value) FILTER (WHERE model = 'first_touch'), 0) AS first_touch,
+         coalesce(sum(attributed_value) FILTER (WHERE model = 'last_touch'), 0) AS last_touch,
+         coalesce(sum(attributed_value) FILTER (WHERE model = 'linear'), 0) AS linear,
+         coalesce(sum(attributed_value) FILTER (WHERE model = 'time_decay'), 0) AS time_decay,
+         coalesce(sum(attributed_value) FILTER (WHERE model = 'position_based'), 0) AS position_based
+  FROM m GROUP BY channel)
+SELECT *, greatest(first_touch, last_touch, linear, time_decay, position_based)
+          - least(first_touch, last_touch, linear, time_decay, position_based) AS spread
+FROM w"""

@@ -172,3 +172,11 @@ def load_staging(
         for name in STAGED
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# -- reference SQL --------------------------------------------------------------------
+# DuckDB SQL stating the staged row counts, over the raw tables.
+LOAD_STAGING_SQL = """
+SELECT 'stg_ad_spend' AS table_name, count(*) AS row_count FROM ad_spend
+UNION ALL SELECT 'stg_web_events', count(*) FROM web_events
+UNION ALL SELECT 'stg_crm_sales', count(*) FROM crm_sales"""

@@ -390,3 +390,16 @@ FROM ({STAGING_QUALITY_CHECKS_SQL})
 UNION ALL
 SELECT 'gate', count(*) FILTER (WHERE passed), count(*) FILTER (WHERE NOT passed), count(*)
 FROM ({GATE_RESULTS_SQL})"""
+
+
+def _summary_sql(stage: str, results_sql: str) -> str:
+    return f"""SELECT '{stage}' AS stage, count(*) AS total_checks, count(*) FILTER (WHERE passed) AS passed,
+       count(*) FILTER (WHERE NOT passed) AS failed, count(*) FILTER (WHERE fatal) AS fatal_failures,
+       list({{'check': check_name, 'table': table_name, 'passed': passed, 'severity': severity,
+              'n_violations': n_violations, 'detail': detail}} ORDER BY ordinal) AS details
+FROM ({results_sql})"""
+
+
+DQ_SUMMARY_SQL = (
+    _summary_sql("staging", STAGING_QUALITY_CHECKS_SQL) + "\nUNION ALL\n" + _summary_sql("gate", GATE_RESULTS_SQL)
+)

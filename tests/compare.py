@@ -39,6 +39,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
         return v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
