@@ -8,13 +8,14 @@ from chanlens.functions.numeric import (
     round_half_away,
     sum_type_revenue,
 )
-from chanlens.functions.text import concat_key, percent_text
+from chanlens.functions.text import concat_key, money_text, percent_text
 
 __all__ = [
     "concat_key",
     "count_type",
     "exact_sum",
     "money_sum",
+    "money_text",
     "percent_text",
     "ratio",
     "round_half_away",

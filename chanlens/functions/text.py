@@ -23,3 +23,12 @@ def percent_text(rate: Column | str) -> Column:
     """
     c = F.col(rate) if isinstance(rate, str) else rate
     return F.concat(F.regexp_replace(F.format_number(c * 100.0, 1), ",", ""), F.lit("%"))
+
+
+def money_text(amount: Column | str) -> Column:
+    """Money with thousands separators and two decimals, such as 35,909.65.
+
+    Rounds the exact binary value half to even; NULL stays NULL.
+    """
+    c = F.col(amount) if isinstance(amount, str) else amount
+    return F.format_number(c, 2)

@@ -9,9 +9,12 @@ exports, loads and merges) write under the session's shared work folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chanlens.functions.numeric import sum_type_revenue
+from chanlens.functions.text import concat_key, money_text, percent_text
+from chanlens.operators import orphans
 from chanlens.plans import (
     attribution,
     behaviour,
@@ -576,3 +579,249 @@ def marketing_mix_model(spark: SparkSession, root: str) -> DataFrame:
 def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
     """The paid budget split that maximises modelled revenue."""
     return models.budget_reallocation(marketing_mix_model(spark, root))
+
+
+# -- single-operator jobs ---------------------------------------------------------------------
+# Each runs one building block of the pipeline over the whole tables, so it
+# can be inspected, timed and tested on its own.
+def stg_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ad spend: every raw row, seven columns, fixed types."""
+    return read_staged(spark, root, "stg_ad_spend")
+
+
+def stg_web_events(spark: SparkSession, root: str) -> DataFrame:
+    """Staged web events: every raw row, seven columns, fixed types."""
+    return read_staged(spark, root, "stg_web_events")
+
+
+def stg_crm_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Staged CRM deals: every raw row, six columns, fixed types."""
+    return read_staged(spark, root, "stg_crm_sales")
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ad spend written as headered CSV, then scanned binding by name."""
+    path = f"{new_run_folder(spark, 'csv')}/stg_ad_spend"
+    loads.write_csv(stg_ad_spend(spark, root), path)
+    return loads.read_csv_by_header(spark, path, STAGING_COLUMNS["stg_ad_spend"])
+
+
+def jsonl_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Staged web events written as JSON Lines, then scanned with a schema."""
+    path = f"{new_run_folder(spark, 'jsonl')}/stg_web_events"
+    loads.write_jsonl(stg_web_events(spark, root), path)
+    schema = ", ".join(f"`{n}` {t}" for n, t in STAGING_COLUMNS["stg_web_events"])
+    return loads.read_jsonl(spark, path, schema)
+
+
+def table_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a stored table twice under one name; readers see the newest."""
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    wh.replace(stg_crm_sales(spark, root).limit(0), "stg_crm_sales")
+    wh.replace(stg_crm_sales(spark, root), "stg_crm_sales")
+    return wh.read("stg_crm_sales")
+
+
+def dq_report_json(spark: SparkSession, root: str) -> DataFrame:
+    """Both suite summaries saved as JSON documents and read back."""
+    return dq_summary(spark, root)
+
+
+def drop_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ad spend rows with spend >= 0 (NULL and negatives dropped)."""
+    return cleaning.drop_invalid_spend(stg_ad_spend(spark, root))
+
+
+def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Staged web events, one whole row per event_id."""
+    return cleaning.dedupe_events(stg_web_events(spark, root))
+
+
+def null_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Staged events with campaign ids unknown to cleaned ad spend set to NULL."""
+    return orphans.null_orphan_keys(stg_web_events(spark, root), "utm_campaign_id", int_ad_spend(spark, root), "campaign_id")
+
+
+def flag_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Staged deals with ``is_open_deal`` marking a NULL close date."""
+    return cleaning.flag_open_deals(stg_crm_sales(spark, root))
+
+
+def filter_paid_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mart rows of the four paid channels, spelled exactly."""
+    return reports.filter_channels(daily_mart(spark, root))
+
+
+def join_full_outer(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend aligned with daily events on (date, channel), both sides kept."""
+    return daily_mart(spark, root)
+
+
+def join_inner(spark: SparkSession, root: str) -> DataFrame:
+    """Closed deals joined to their buyers' purchases per channel.
+
+    One row per (user, channel): the buyer's purchase count there and the
+    value of their closed deals; pairing each deal with each purchase would
+    multiply rows, so the pairs are represented by the count.
+    """
+    return marts.deal_purchase_pairs(int_web_events(spark, root), int_crm_sales(spark, root))
+
+
+def join_left(spark: SparkSession, root: str) -> DataFrame:
+    """Channels with spend, left-joined to their customers (zero when none)."""
+    return cac_mart(spark, root)
+
+
+def join_semi(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned events whose channel appears in cleaned ad spend."""
+    ads = int_ad_spend(spark, root).select(F.col("channel").alias("_ch")).distinct()
+    events = int_web_events(spark, root)
+    return events.join(ads, events["utm_channel"] == ads["_ch"], "left_semi")
+
+
+def join_anti_null_aware(spark: SparkSession, root: str) -> DataFrame:
+    """Staged events whose campaign id is NOT IN staged ad spend's ids."""
+    marked = orphans.mark_orphans(stg_web_events(spark, root), "utm_campaign_id", stg_ad_spend(spark, root), "campaign_id")
+    return marked.where("_orphan").drop("_orphan")
+
+
+def agg_grouped_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, impressions and clicks summed per (date, channel)."""
+    return marts.daily_spend(int_ad_spend(spark, root))
+
+
+def agg_conditional_count(spark: SparkSession, root: str) -> DataFrame:
+    """Page views, signups, purchases and purchase revenue per (day, channel)."""
+    return marts.daily_events(int_web_events(spark, root))
+
+
+def agg_conditional_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase revenue per channel; 0 where a channel has no purchases."""
+    return int_web_events(spark, root).groupBy(F.col("utm_channel").alias("channel")).agg(
+        sum_type_revenue("event_type", "revenue").alias("revenue")
+    )
+
+
+def agg_count_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct users per channel, and in total (channel NULL)."""
+    ev = int_web_events(spark, root)
+    per_channel = ev.groupBy(F.col("utm_channel").alias("channel"), F.lit("channel").alias("level")).agg(
+        F.count_distinct("user_id").cast("long").alias("users")
+    )
+    total = ev.agg(F.count_distinct("user_id").cast("long").alias("users")).select(
+        F.lit(None).cast("string").alias("channel"), F.lit("total").alias("level"), "users"
+    )
+    return per_channel.unionByName(total)
+
+
+def agg_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every staged, cleaned and mart table."""
+    a, e, c = pipeline.read_raw(spark, root)
+    return pipeline.row_counts(pipeline.build_layers(a, e, c))
+
+
+def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct campaign ids of cleaned ad spend."""
+    return int_ad_spend(spark, root).select("campaign_id").distinct()
+
+
+def check_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness of event_id on the staged events."""
+    return quality.run_checks(staged(spark, root), [quality.Uniqueness("stg_web_events", "event_id")])
+
+
+def check_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of clicks on staged ad spend, threshold 2%."""
+    return quality.run_checks(staged(spark, root), [quality.Completeness("stg_ad_spend", "clicks", 0.02)])
+
+
+def check_value_range(spark: SparkSession, root: str) -> DataFrame:
+    """Spend at least 0 on staged ad spend."""
+    return quality.run_checks(staged(spark, root), [quality.ValueRange("stg_ad_spend", "spend", min_value=0)])
+
+
+def check_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Staged events' campaign ids against staged ad spend, NOT IN semantics."""
+    check = quality.ReferentialIntegrity("stg_web_events", "utm_campaign_id", "stg_ad_spend", "campaign_id")
+    return quality.run_checks(staged(spark, root), [check])
+
+
+def check_severity(spark: SparkSession, root: str) -> DataFrame:
+    """The staging suite evaluated at both severities; fatal only for 'fail'."""
+    warn = quality.run_checks(staged(spark, root), quality.staging_checks())
+    fail = quality.run_checks(
+        staged(spark, root), [quality.with_severity(c, "fail") for c in quality.staging_checks()]
+    )
+    return warn.unionByName(fail)
+
+
+def dq_staging_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The seven warning-level checks on the staged tables."""
+    return staging_quality_checks(spark, root)
+
+
+def dq_gate_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The five blocking checks on the cleaned tables."""
+    return gate_results(spark, root)
+
+
+def dq_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Save the gate summary, then report whether publication may proceed.
+
+    One row: the stage, the number of fatal checks and ``publish``, true
+    only when there are none. ``quality.gate`` raises on the same verdict.
+    """
+    results = quality_gate(spark, root)
+    return results.agg(F.count_if("fatal").cast("long").alias("fatal_failures")).select(
+        F.lit("gate").alias("stage"), "fatal_failures", (F.col("fatal_failures") == 0).alias("publish")
+    )
+
+
+def elt_pipeline(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch into a fresh warehouse; the tables' row counts."""
+    return elt_run(spark, root)
+
+
+def sort_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The daily mart in (date, channel) order, NULLs last, with its position."""
+    w = Window.orderBy(F.asc_nulls_last("date"), F.asc_nulls_last("channel"), F.desc_nulls_last("spend"))
+    return daily_mart(spark, root).withColumn("position", F.row_number().over(w).cast("long"))
+
+
+def fn_casts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ad spend cast strictly to the staged types, by column name."""
+    return stg_ad_spend(spark, root)
+
+
+def fn_day_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned events counted per calendar day of their timestamp."""
+    return int_web_events(spark, root).groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("events")
+    )
+
+
+def fn_safe_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Guarded ratios per channel: ROAS (positive spend) and conversion rates."""
+    return channel_kpis(spark, root)
+
+
+def fn_null_handling(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mart measures with missing sides defaulted to 0."""
+    return daily_mart(spark, root)
+
+
+def fn_concat_key(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ad spend with its composite key, NULL when a part is NULL."""
+    return stg_ad_spend(spark, root).withColumn("campaign_day_key", concat_key("campaign_id", "date"))
+
+
+def fn_format_values(spark: SparkSession, root: str) -> DataFrame:
+    """CAC per channel with money and rates formatted for a report."""
+    cac = cac_mart(spark, root)
+    funnel = funnel_mart(spark, root).select("channel", "signup_to_purchase_rate")
+    return cac.join(funnel, "channel", "left").select(
+        "channel",
+        money_text("total_spend").alias("total_spend_text"),
+        money_text("cac").alias("cac_text"),
+        percent_text("signup_to_purchase_rate").alias("signup_to_purchase_text"),
+    )

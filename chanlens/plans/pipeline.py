@@ -72,6 +72,20 @@ def build_layers(ad_spend: DataFrame, web_events: DataFrame, crm_sales: DataFram
     return {**stg, **cleaned, **mart_tables(cleaned)}
 
 
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table with its row count; one global count each."""
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name, df in tables.items()
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def read_raw(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three raw sources under ``raw_root``."""
     return (
@@ -144,16 +158,7 @@ def elt_run(
     for name in MARTS:
         materialise(name, built[name])
     commit = wh.commit(paths)
-    counts = [
-        tables[name].agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in ALL_TABLES
-    ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return RunResult(result, staging_report, gate_report, commit)
+    return RunResult(row_counts({n: tables[n] for n in ALL_TABLES}), staging_report, gate_report, commit)
 
 
 def load_staging(

@@ -20,7 +20,7 @@ Check kinds:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -228,6 +228,11 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(*RESULT_COLUMNS)
 
 
+def with_severity(check: Check, severity: str) -> Check:
+    """The same check with another severity."""
+    return replace(check, severity=severity)
+
+
 def staging_checks() -> list[Check]:
     """Seven warning-level checks on the staged raw tables."""
     return [
