@@ -50,16 +50,19 @@ def cleaned(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def int_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned ad spend: valid spend, one row per campaign and day (not stored)."""
     return cleaning.clean_ad_spend(read_staged(spark, root, "stg_ad_spend"))
 
 
 def int_web_events(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned events: one row per event id, unknown campaigns nulled (not stored)."""
     return cleaning.clean_web_events(
         read_staged(spark, root, "stg_web_events"), int_ad_spend(spark, root)
     )
 
 
 def int_crm_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned deals: one row per deal id, open deals flagged (not stored)."""
     return cleaning.clean_crm_sales(read_staged(spark, root, "stg_crm_sales"))
 
 
