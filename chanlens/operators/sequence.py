@@ -64,14 +64,6 @@ def with_previous(
     ).drop("_chunk", "_lag", "_first", "_carry")
 
 
-def last_in_group(df: DataFrame, group: list[str], ts: str, tie: str, value: str) -> DataFrame:
-    """One row per group with the ``value`` of its last row, as ``last``."""
-    key = _order_key(ts, tie)
-    return df.groupBy(*group).agg(
-        F.max(F.struct(key.alias("k"), F.col(value).alias("v")))["v"].alias("last")
-    )
-
-
 def collapsed_path(
     df: DataFrame,
     group: list[str],
