@@ -9,6 +9,8 @@ exports, loads and merges) write under the session's shared work folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ from chanlens.sources import feeds
 from chanlens.sources.raw import STAGING_COLUMNS, read_raw_typed, read_source, read_staged
 from chanlens.sources.warehouse import Warehouse
 
+log = logging.getLogger("chanlens")
+
 
 # -- layers --------------------------------------------------------------------
 def staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -98,8 +102,14 @@ def clean_ad_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_web_events(spark: SparkSession, root: str) -> DataFrame:
-    """Write int_web_events: one row per event, unknown campaigns nulled."""
-    return _replace(spark, int_web_events(spark, root), "int_web_events")
+    """Write int_web_events: one row per event, unknown campaigns nulled.
+
+    Logs the count of unattributed paid events of the written table.
+    """
+    written = _replace(spark, int_web_events(spark, root), "int_web_events")
+    n = cleaning.unattributed_paid_events(written, int_ad_spend(spark, root)).first()["n_unattributed"]
+    log.info("int_web_events written; unattributed paid events: %d", n)
+    return written
 
 
 def clean_crm_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ stay visible and the run raises.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ MARTS = [
 ]
 ALL_TABLES = STAGED + CLEANED + MARTS
 
+log = logging.getLogger("chanlens")
+
 SUMMARY_SCHEMA = (
     "stage string, total_checks bigint, passed bigint, failed bigint, fatal_failures bigint, "
     "details array<struct<check:string,table:string,passed:boolean,severity:string,"
@@ -143,6 +146,13 @@ def elt_run(
         cleaning.clean_web_events(tables["stg_web_events"], tables["int_ad_spend"]),
     )
     materialise("int_crm_sales", cleaned["int_crm_sales"])
+    audit = cleaning.cleaning_audit(
+        [(c, tables[s], tables[c]) for s, c in zip(STAGED, CLEANED)]
+    ).collect()
+    for row in audit:
+        log.info("%s: %d rows before, %d after, %d removed", *row)
+    unattributed = cleaning.unattributed_paid_events(tables["int_web_events"], tables["int_ad_spend"]).first()[0]
+    log.info("unattributed paid events: %d", unattributed)
     built = mart_tables({n: tables[n] for n in CLEANED})
 
     # The gate runs before the marts are published: the verdict is the same,
