@@ -18,8 +18,9 @@ from chanlens.operators.sessions import sessionize
 from chanlens.plans.cleaning import CLEANED_SQL
 from chanlens.sources.raw import PAID_CHANNELS
 
-#: Relative standard deviation of the distinct-count sketches.
-APPROX_RSD = 0.005
+#: log2 of the HLL sketch size (2^14 buckets: about 0.8% relative error once
+#: a group outgrows the sketch's exact list and set modes).
+HLL_LG_K = 14
 #: Rank accuracy of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -57,17 +58,26 @@ def daily_active_users(int_web_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_daily(int_web_events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Distinct users per (day, channel) estimated with a HyperLogLog++ sketch.
+def distinct_estimate(column: str, lg_k: int = HLL_LG_K) -> Column:
+    """Aggregate: estimated distinct count of ``column`` from an HLL sketch.
 
-    The sketch has a fixed size per group, so memory does not grow with
-    users; the estimate is capped by the exact event count.
+    The sketch keeps exact coupons while a group is small and a fixed-size
+    register array after that, so memory per group is bounded whatever the
+    number of users, and partial sketches merge across partitions.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_distinct_users_daily(int_web_events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Distinct users per (day, channel) estimated with an HLL sketch.
+
+    The estimate is capped by the exact event count.
     """
     agg = (
         known_users(int_web_events)
         .groupBy(F.to_date("timestamp").alias("day"), F.col("utm_channel").alias("channel"))
         .agg(
-            F.approx_count_distinct("user_id", rsd).alias("_est"),
+            distinct_estimate("user_id", lg_k).alias("_est"),
             F.count(F.lit(1)).cast("long").alias("events"),
         )
     )
@@ -79,7 +89,7 @@ def approx_distinct_users_daily(int_web_events: DataFrame, rsd: float = APPROX_R
     )
 
 
-def approx_campaign_reach(int_web_events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_campaign_reach(int_web_events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct users per campaign and per channel, in one pass.
 
     ``GROUPING SETS`` computes both levels from one scan and one shuffle.
@@ -91,7 +101,7 @@ def approx_campaign_reach(int_web_events: DataFrame, rsd: float = APPROX_RSD) ->
         )
         .agg(
             F.count(F.lit(1)).cast("long").alias("events"),
-            F.approx_count_distinct("user_id", rsd).alias("_est"),
+            distinct_estimate("user_id", lg_k).alias("_est"),
             F.grouping_id().alias("_g"),
         )
     )

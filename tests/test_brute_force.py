@@ -41,9 +41,9 @@ def t(day, hour=0, minute=0, second=0):
     return dt.datetime(2026, 1, day, hour, minute, second)
 
 
-@pytest.fixture(scope="module")
-def events(spark, data_root):
-    return jobs.int_web_events(spark, data_dir("sf0.01")).cache()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def events(spark, data_root, request):
+    return jobs.int_web_events(spark, data_dir(request.param)).cache()
 
 
 def test_approx_distinct_users_within_error(events):
