@@ -71,14 +71,17 @@ def int_crm_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The daily channel performance mart, computed from the raw tables."""
     return marts.channel_performance_daily(int_ad_spend(spark, root), int_web_events(spark, root))
 
 
 def funnel_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The channel funnel mart, computed from the raw tables."""
     return marts.funnel_conversion(int_web_events(spark, root))
 
 
 def cac_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The customer acquisition cost mart, computed from the raw tables."""
     return marts.customer_acquisition_cost(
         int_ad_spend(spark, root), int_web_events(spark, root), int_crm_sales(spark, root)
     )
@@ -164,30 +167,37 @@ def mart_customer_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reports ---------------------------------------------------------------------
 def report_spend_vs_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Total spend against total revenue for each paid channel."""
     return reports.spend_vs_revenue(daily_mart(spark, root))
 
 
 def report_overall_roas(spark: SparkSession, root: str) -> DataFrame:
+    """Overall ROAS (ratio of sums) per paid channel, best first."""
     return reports.overall_roas(daily_mart(spark, root))
 
 
 def report_cac_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The CAC mart ranked by cost per customer, cheapest first."""
     return reports.cac_ranking(cac_mart(spark, root))
 
 
 def report_funnel_percent(spark: SparkSession, root: str) -> DataFrame:
+    """The funnel mart as percentages, largest traffic first."""
     return reports.funnel_percent(funnel_mart(spark, root))
 
 
 def channel_rollup_report(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, revenue and ROAS by week and channel, by channel, in total."""
     return reports.channel_rollup(daily_mart(spark, root))
 
 
 def channel_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-period delivery, cost and conversion ratios per channel."""
     return reports.channel_kpis(daily_mart(spark, root))
 
 
 def rolling_7day_roas(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day spend, revenue and ROAS per channel and day."""
     return reports.rolling_roas(daily_mart(spark, root), 7)
 
 
@@ -203,6 +213,7 @@ def gate_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _suite_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Both suite summaries, saved as JSON documents and read back."""
     folder = new_run_folder(spark, "dq_reports")
     s = pipeline.save_summary(
         spark, quality.summarize(staging_quality_checks(spark, root), "staging"), f"{folder}/staging"
@@ -298,104 +309,129 @@ def raw_web_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct active users and events per day and channel."""
     return behaviour.daily_active_users(int_web_events(spark, root))
 
 
 def approx_distinct_users_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active users per day and channel."""
     return behaviour.approx_distinct_users_daily(int_web_events(spark, root))
 
 
 def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per campaign and per channel."""
     return behaviour.approx_campaign_reach(int_web_events(spark, root))
 
 
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of purchase revenue."""
     return behaviour.approx_revenue_quantiles(int_web_events(spark, root))
 
 
 def heavy_hitter_users(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty users with the most events and their share."""
     return behaviour.heavy_hitter_users(int_web_events(spark, root))
 
 
 def bot_traffic_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose busiest day has too many events for a person."""
     return behaviour.bot_traffic_flags(int_web_events(spark, root))
 
 
 def event_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly events, users, page views, purchases and revenue."""
     return behaviour.event_volume_by_hour(int_web_events(spark, root))
 
 
 def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention by the week users were first seen."""
     return behaviour.cohort_retention_weekly(int_web_events(spark, root))
 
 
 def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """First visit to first purchase, bucketed, by first channel."""
     return behaviour.time_to_purchase(int_web_events(spark, root))
 
 
 def user_funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Users who viewed, then signed up, then purchased, in time order."""
     return behaviour.user_funnel_ordered(int_web_events(spark, root))
 
 
 def new_vs_returning_purchasers(spark: SparkSession, root: str) -> DataFrame:
+    """Daily purchasers split into first-time and returning buyers."""
     return behaviour.new_vs_returning_purchasers(int_web_events(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late raw events arrive, per event day."""
     return behaviour.late_arrival_report(raw_web_events(spark, root))
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids delivered more than once and whether copies differ."""
     return behaviour.duplicate_delivery_report(raw_web_events(spark, root))
 
 
 def top_landing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most visited landing paths."""
     return behaviour.top_landing_pages(raw_web_events(spark, root))
 
 
 def sessionize_web_events(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each user, split at more than 30 minutes of inactivity."""
     return behaviour.sessionize_web_events(int_web_events(spark, root))
 
 
 def session_metrics_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, bounce rate, depth, duration and conversion by entry channel."""
     return behaviour.session_metrics_by_channel(sessionize_web_events(spark, root))
 
 
 # -- CRM ---------------------------------------------------------------------------------
 def deals_by_lead_source(spark: SparkSession, root: str) -> DataFrame:
+    """Open and closed deal counts and values by lead source."""
     return crm.deals_by_lead_source(int_crm_sales(spark, root))
 
 
 def sales_rep_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The ten reps with the most closed deal value."""
     return crm.sales_rep_leaderboard(int_crm_sales(spark, root))
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's web purchase revenue against their closed deal value."""
     return crm.revenue_reconciliation(purchases_to_deals(spark, root), int_crm_sales(spark, root))
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime deal value, deal count and tenure per customer."""
     return crm.customer_lifetime_value(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 # -- campaigns ------------------------------------------------------------------------------
 def campaign_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One descriptive row per campaign."""
     return campaigns.campaign_catalog(int_ad_spend(spark, root))
 
 
 def campaign_performance_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend, delivery, traffic, conversions and ratios per campaign."""
     return campaigns.campaign_performance_daily(int_ad_spend(spark, root), int_web_events(spark, root))
 
 
 def funnel_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Page view to signup to purchase conversion per campaign."""
     return campaigns.funnel_by_campaign(int_web_events(spark, root))
 
 
 def top_campaigns_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten campaigns with the most purchase revenue per channel."""
     return campaigns.top_campaigns_by_revenue(int_web_events(spark, root), int_ad_spend(spark, root))
 
 
 def spend_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Channel days whose spend departs sharply from the prior two weeks."""
     return campaigns.spend_anomalies(int_ad_spend(spark, root))
 
 
@@ -407,6 +443,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each source has yesterday's data as of 2026-04-01."""
     return profiling.source_freshness(
         read_source(spark, root, "ad_spend"),
         read_source(spark, root, "web_events"),
@@ -415,50 +452,61 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The daily mart's totals against the cleaned tables' totals."""
     a, e = int_ad_spend(spark, root), int_web_events(spark, root)
     return profiling.mart_reconciliation(a, e, marts.channel_performance_daily(a, e))
 
 
 # -- attribution -----------------------------------------------------------------------------
 def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Closed deal value credited to the first touch in 30 days."""
     return attribution.first_touch(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Closed deal value credited to the last touch before closing."""
     return attribution.last_touch(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def linear_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Closed deal value split equally across touches."""
     return attribution.linear(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def time_decay_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Closed deal value split by a seven-day half-life decay."""
     return attribution.time_decay(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def position_based_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Closed deal value split 40-20-40 by touch position."""
     return attribution.position_based(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def shapley_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions and value attributed by Shapley value over channels."""
     return attribution.shapley(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def markov_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions and value attributed by Markov removal effect."""
     return attribution.markov(spark, int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def user_channel_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers' channel paths with their deal counts and value."""
     return attribution.channel_paths(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 def cac_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    """CAC per channel with spend, each buyer counted once by last touch."""
     return attribution.cac_last_touch(
         int_ad_spend(spark, root), int_crm_sales(spark, root), int_web_events(spark, root)
     )
 
 
 def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Attributed value per channel under five models, with the spread."""
     deals, events = int_crm_sales(spark, root), int_web_events(spark, root)
     return attribution.compare_models(
         {
@@ -473,6 +521,7 @@ def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 # -- raw feeds, loads and merges ------------------------------------------------------------
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw delivery lines."""
     return read_source(spark, root, "feed_lines")
 
 
@@ -507,11 +556,13 @@ def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _initial_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Starting ad spend, event and deal tables for a delivery load."""
     deals = read_raw_typed(spark, root, "crm_sales").select(*loads.DEAL_COLUMNS)
     return {"ad_spend": int_ad_spend(spark, root), "events": int_web_events(spark, root), "deals": deals}
 
 
 def _delivery(spark: SparkSession, root: str, sources: tuple[str, ...]) -> Warehouse:
+    """Run a ledgered delivery load of the given sources into a fresh warehouse."""
     wh = Warehouse(spark, new_run_folder(spark, "delivery"))
     loads.load_delivery(spark, wh, feed_lines(spark, root), _initial_tables(spark, root), sources=sources)
     return wh
