@@ -848,8 +848,10 @@ def elt_pipeline(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:
     """The daily mart in (date, channel) order, NULLs last, with its position."""
-    w = Window.orderBy(F.asc_nulls_last("date"), F.asc_nulls_last("channel"), F.desc_nulls_last("spend"))
-    return daily_mart(spark, root).withColumn("position", F.row_number().over(w).cast("long"))
+    daily = daily_mart(spark, root)
+    order = [F.asc_nulls_last("date"), F.asc_nulls_last("channel")]
+    order += [F.asc_nulls_last(c) for c in daily.columns if c not in ("date", "channel")]
+    return daily.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def fn_casts(spark: SparkSession, root: str) -> DataFrame:
@@ -889,3 +891,78 @@ def fn_format_values(spark: SparkSession, root: str) -> DataFrame:
         money_text("cac").alias("cac_text"),
         percent_text("signup_to_purchase_rate").alias("signup_to_purchase_text"),
     )
+
+
+# -- reference SQL for the single-operator jobs ------------------------------------------------
+_MART_COLUMNS = "spend, impressions, clicks, page_views, signups, purchases, revenue, roas"
+
+FILTER_PAID_CHANNELS_SQL = f"""WITH {marts.MARTS_SQL}
+SELECT * FROM mart_channel_performance_daily
+WHERE channel IN ('google_ads', 'facebook_ads', 'tiktok_ads', 'linkedin_ads')"""
+
+JOIN_INNER_SQL = f"""WITH {marts.MARTS_SQL},
+p AS (SELECT user_id, utm_channel AS channel, count(*) AS n_purchases FROM int_web_events
+      WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT user_id, CAST(sum(CAST(deal_value AS DECIMAL(28,6))) AS DOUBLE) AS deal_value, count(*) AS n_deals
+      FROM int_crm_sales WHERE NOT is_open_deal AND user_id IS NOT NULL GROUP BY 1)
+SELECT p.user_id, p.channel, p.n_purchases, d.deal_value, d.n_deals FROM p JOIN d USING (user_id)"""
+
+AGG_GROUPED_SUM_SQL = f"WITH {marts.MARTS_SQL} SELECT * FROM spend_daily"
+
+AGG_CONDITIONAL_COUNT_SQL = f"WITH {marts.MARTS_SQL} SELECT * FROM events_daily"
+
+AGG_CONDITIONAL_SUM_SQL = f"""WITH {marts.MARTS_SQL}
+SELECT utm_channel AS channel,
+       CAST(coalesce(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
+         AS revenue
+FROM int_web_events GROUP BY utm_channel"""
+
+AGG_COUNT_DISTINCT_SQL = f"""WITH {marts.MARTS_SQL}
+SELECT utm_channel AS channel, 'channel' AS level, count(DISTINCT user_id) AS users
+FROM int_web_events GROUP BY utm_channel
+UNION ALL SELECT NULL, 'total', count(DISTINCT user_id) FROM int_web_events"""
+
+AGG_ROW_COUNTS_SQL = f"""WITH {marts.MARTS_SQL}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in pipeline.ALL_TABLES
+)
+
+FN_DAY_BUCKET_SQL = f"""WITH {marts.MARTS_SQL}
+SELECT CAST(timestamp AS DATE) AS day, count(*) AS events FROM int_web_events GROUP BY 1"""
+
+FN_CONCAT_KEY_SQL = f"""WITH {cleaning.STAGED_SQL}
+SELECT *, campaign_id || CAST(date AS VARCHAR) AS campaign_day_key FROM stg_ad_spend"""
+
+SORT_ROWS_SQL = f"""WITH {marts.MARTS_SQL}
+SELECT *, row_number() OVER (ORDER BY date ASC NULLS LAST, channel ASC NULLS LAST,
+                             {", ".join(c + " ASC NULLS LAST" for c in _MART_COLUMNS.split(", "))}) AS position
+FROM mart_channel_performance_daily"""
+
+FN_FORMAT_VALUES_SQL = f"""WITH {marts.MARTS_SQL}
+SELECT c.channel, format('{{:,.2f}}', c.total_spend) AS total_spend_text,
+       CASE WHEN c.cac IS NOT NULL THEN format('{{:,.2f}}', c.cac) END AS cac_text,
+       CASE WHEN f.signup_to_purchase_rate IS NOT NULL
+            THEN printf('%.1f', f.signup_to_purchase_rate * 100) || '%' END AS signup_to_purchase_text
+FROM mart_customer_acquisition_cost c LEFT JOIN mart_funnel_conversion f ON f.channel = c.channel"""
+
+
+def _single_check_sql(suite_sql: str, ordinal: int, severity: str) -> str:
+    fatal = "NOT passed" if severity == "fail" else "false"
+    return f"""SELECT 1 AS ordinal, check_name, table_name, passed, '{severity}' AS severity, n_violations,
+       detail, {fatal} AS fatal
+FROM ({suite_sql}) WHERE ordinal = {ordinal}"""
+
+
+CHECK_UNIQUENESS_SQL = _single_check_sql(quality.STAGING_QUALITY_CHECKS_SQL, 4, "fail")
+CHECK_COMPLETENESS_SQL = _single_check_sql(quality.STAGING_QUALITY_CHECKS_SQL, 2, "warn")
+CHECK_VALUE_RANGE_SQL = _single_check_sql(quality.STAGING_QUALITY_CHECKS_SQL, 3, "fail")
+CHECK_REFERENTIAL_INTEGRITY_SQL = _single_check_sql(quality.STAGING_QUALITY_CHECKS_SQL, 5, "warn")
+
+CHECK_SEVERITY_SQL = f"""SELECT * FROM ({quality.STAGING_QUALITY_CHECKS_SQL})
+UNION ALL
+SELECT ordinal, check_name, table_name, passed, 'fail', n_violations, detail, NOT passed
+FROM ({quality.STAGING_QUALITY_CHECKS_SQL})"""
+
+DQ_GATE_SQL = f"""SELECT 'gate' AS stage, count(*) FILTER (WHERE fatal) AS fatal_failures,
+       count(*) FILTER (WHERE fatal) = 0 AS publish
+FROM ({quality.GATE_RESULTS_SQL})"""
