@@ -21,6 +21,10 @@ from chanlens.plans import cleaning, marts, quality
 from chanlens.sources.raw import read_source, stage
 from chanlens.sources.warehouse import Warehouse, new_version
 
+#: Tables keyed by a ``date`` column, which ``elt_run`` can write partitioned
+#: by date so that readers filtering on dates scan only matching folders.
+DATE_KEYED = ("stg_ad_spend", "int_ad_spend", "mart_channel_performance_daily")
+
 STAGED = ["stg_ad_spend", "stg_web_events", "stg_crm_sales"]
 CLEANED = ["int_ad_spend", "int_web_events", "int_crm_sales"]
 MARTS = [
@@ -115,12 +119,19 @@ class RunResult:
 
 
 def elt_run(
-    spark: SparkSession, ad_spend: DataFrame, web_events: DataFrame, crm_sales: DataFrame, root: str
+    spark: SparkSession,
+    ad_spend: DataFrame,
+    web_events: DataFrame,
+    crm_sales: DataFrame,
+    root: str,
+    partition_by_date: tuple[str, ...] = (),
 ) -> RunResult:
     """Run the whole batch into the warehouse at ``root``.
 
     Raises ``GateFailedError`` after saving both DQ reports when a blocking
-    check fails; nothing of this run is then published.
+    check fails; nothing of this run is then published. Tables named in
+    ``partition_by_date`` (see ``DATE_KEYED``) are written partitioned by
+    date, one file per day, which pays off once a day's rows fill a file.
     """
     wh = Warehouse(spark, root)
     version = new_version()
@@ -128,8 +139,12 @@ def elt_run(
     tables: dict[str, DataFrame] = {}
 
     def materialise(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = wh.stage_table(df, name, version)
-        tables[name] = spark.read.parquet(paths[name])
+        parts = ["date"] if name in partition_by_date else None
+        data = df.repartition("date") if parts else df
+        paths[name] = wh.stage_table(data, name, version, partition_by=parts)
+        tables[name] = spark.read.parquet(paths[name]).select(
+            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in df.schema.fields]
+        )
         return tables[name]
 
     stg = staged_tables(ad_spend, web_events, crm_sales)

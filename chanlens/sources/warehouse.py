@@ -11,7 +11,12 @@ nothing is appended twice.
 Layout under ``root``::
 
     tables/<name>/v-<version>/   Parquet data of one version
-    _catalog/commit=<version>/   JSON rows (table_name, path) of one commit
+    _catalog/commit=<version>/   JSON rows (table_name, path, columns) of one commit
+
+A table may be written partitioned by some of its columns (such as
+``date``), so that readers filtering on them scan only the matching
+folders; the catalog keeps the table's column order, which ``read``
+restores.
 """
 
 from __future__ import annotations
@@ -35,58 +40,87 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._columns: dict[str, list[tuple[str, str]]] = {}
 
     # -- writing -----------------------------------------------------------
-    def stage_table(self, df: DataFrame, name: str, version: str | None = None) -> str:
+    def stage_table(
+        self,
+        df: DataFrame,
+        name: str,
+        version: str | None = None,
+        partition_by: list[str] | None = None,
+    ) -> str:
         """Write ``df`` as a new, unpublished version of ``name``; return its path."""
         path = f"{self.root}/tables/{name}/v-{version or new_version()}"
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self._columns[path] = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         return path
 
     def commit(self, paths: dict[str, str]) -> str:
         """Publish every ``name -> path`` together in one catalog commit."""
         version = new_version()
-        rows = [(name, path) for name, path in sorted(paths.items())]
+        rows = [
+            (name, path, ";".join(f"{c} {t}" for c, t in self._columns.get(path, [])))
+            for name, path in sorted(paths.items())
+        ]
         (
-            self.spark.createDataFrame(rows, "table_name string, path string")
+            self.spark.createDataFrame(rows, "table_name string, path string, columns string")
             .coalesce(1)
             .write.mode("overwrite")
             .json(f"{self.root}/_catalog/commit={version}")
         )
         return version
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write and publish one table, replacing its old version; read it back."""
-        path = self.stage_table(df, name)
+        path = self.stage_table(df, name, partition_by=partition_by)
         self.commit({name: path})
-        return self.spark.read.parquet(path)
+        return self.read(name)
 
     # -- reading -----------------------------------------------------------
-    def published(self) -> dict[str, str]:
-        """The newest published path of every table."""
+    def _catalog(self) -> dict[str, tuple[str, list[tuple[str, str]]]]:
         try:
-            log = self.spark.read.schema("table_name string, path string, commit string").json(
-                f"{self.root}/_catalog"
-            )
+            log = self.spark.read.schema(
+                "table_name string, path string, columns string, commit string"
+            ).json(f"{self.root}/_catalog")
         except AnalysisException:
             return {}
         latest = log.groupBy("table_name").agg(
-            F.max_by("path", "commit").alias("path")
+            F.max_by(F.struct("path", "columns"), "commit").alias("v")
         )
-        return {r["table_name"]: r["path"] for r in latest.collect()}
+        return {
+            r["table_name"]: (
+                r["v"]["path"],
+                [tuple(c.split(" ", 1)) for c in (r["v"]["columns"] or "").split(";") if c],
+            )
+            for r in latest.collect()
+        }
+
+    def published(self) -> dict[str, str]:
+        """The newest published path of every table."""
+        return {name: path for name, (path, _) in self._catalog().items()}
+
+    def _load(self, path: str, columns: list[tuple[str, str]]) -> DataFrame:
+        df = self.spark.read.parquet(path)
+        if not columns:
+            return df
+        return df.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in columns])
 
     def read(self, name: str) -> DataFrame:
-        """The published version of one table."""
-        paths = self.published()
-        if name not in paths:
+        """The published version of one table, columns and types as written."""
+        catalog = self._catalog()
+        if name not in catalog:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(paths[name])
+        return self._load(*catalog[name])
 
     def register_views(self) -> list[str]:
         """Register every published table as a temporary view by its name."""
         names = []
-        for name, path in self.published().items():
-            self.spark.read.parquet(path).createOrReplaceTempView(name)
+        for name, (path, columns) in self._catalog().items():
+            self._load(path, columns).createOrReplaceTempView(name)
             names.append(name)
         return sorted(names)
 

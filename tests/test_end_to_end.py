@@ -195,3 +195,17 @@ def test_run_publishes_and_failed_gate_keeps_old_marts(spark, raw, tmp_path):
     assert after == before
     reports = spark.read.json(f"{root}/reports/*/dq_gate").where("fatal_failures > 0").count()
     assert reports == 1
+
+
+def test_run_can_partition_date_keyed_tables(spark, raw, tmp_path):
+    root = str(tmp_path / "wh")
+    pipeline.elt_run(spark, *raw, root, partition_by_date=pipeline.DATE_KEYED)
+    wh = Warehouse(spark, root)
+    daily = wh.read("mart_channel_performance_daily")
+    assert daily.columns[:2] == ["date", "channel"]
+    assert dict(daily.dtypes)["date"] == "date"
+    assert daily.where("date = DATE'2026-01-02'").count() == 4
+    import os
+
+    path = wh.published()["mart_channel_performance_daily"]
+    assert any(d.startswith("date=") for d in os.listdir(path.replace("file:", "")))
