@@ -17,19 +17,21 @@ GRAM = 5
 #: Neighbouring grams that one is kept of; a product of two equal steps.
 STEP = 4
 WINDOW = STEP * STEP
+#: A hash's upper 39 bits, and its place counted down from 2^24 - 1 below them.
+PLACED = "({} & 9223372036837998592) | (16777215 - ({} & 16777215))"
 
 
 def _windows(values: str, length: int, stride: int, of: str) -> str:
     """``of(v[i], v[i + stride], ...)`` for each i at which all ``length`` terms exist."""
     reach = (length - 1) * stride
     terms = ", ".join(["v", *[f"{values}[i + {j * stride}]" for j in range(1, length)]])
-    return f"transform(slice({values}, 1, greatest(0, size({values}) - {reach})), (v, i) -> {of}({terms}))"
+    return f"transform(slice({values}, 1, greatest(0, size({values}) - {reach})), (v, i) -> {of.format(terms)})"
 
 
 def winnow(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the kept grams of column ``text`` as longs.
 
-    The upper 40 bits are the gram's hash and the lower 24 count positions
+    The upper bits are the gram's hash and the lower 24 count positions
     down from the top, so the least long of a window is its least hash,
     rightmost on ties. A text of fewer than five words is one gram; one of
     fewer than 16 grams keeps one; one without words, or null, keeps none.
@@ -38,22 +40,22 @@ def winnow(df: DataFrame, text: str, out: str) -> DataFrame:
     return (
         df.withColumn("_hashes", F.transform(words(text_or_empty(text)), lambda w: F.xxhash64(w)))
         .withColumn(
-            "_grams",
+            "_placed",
             F.expr(
-                f"CASE WHEN size(_hashes) = 0 THEN array() WHEN size(_hashes) < {GRAM} THEN array(xxhash64(_hashes))"
-                f" ELSE {_windows('_hashes', GRAM, 1, 'xxhash64')} END"
+                f"CASE WHEN size(_hashes) = 0 THEN array()"
+                f" WHEN size(_hashes) < {GRAM} THEN array({PLACED.format('xxhash64(_hashes)', 0)})"
+                f" ELSE {_windows('_hashes', GRAM, 1, PLACED.format('xxhash64({})', 'i'))} END"
             ),
         )
-        .withColumn("_placed", F.expr("transform(_grams, (g, i) -> (g & 9223372036837998592) | (16777215 - (i & 16777215)))"))
-        .withColumn("_least", F.expr(_windows("_placed", STEP, 1, "least")))
+        .withColumn("_least", F.expr(_windows("_placed", STEP, 1, "least({})")))
         .withColumn(
             out,
             F.expr(
                 f"CASE WHEN size(_placed) = 0 THEN array() WHEN size(_placed) < {WINDOW} THEN array(array_min(_placed))"
-                f" ELSE array_distinct({_windows('_least', STEP, STEP, 'least')}) END"
+                f" ELSE array_distinct({_windows('_least', STEP, STEP, 'least({})')}) END"
             ),
         )
-        .drop("_hashes", "_grams", "_placed", "_least")
+        .drop("_hashes", "_placed", "_least")
     )
 
 

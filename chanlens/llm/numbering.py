@@ -53,8 +53,8 @@ def number_rows(
     )
     inside = Window.partitionBy(*keys, "_band", "_block").orderBy(*(within or []), "_order")
     return (
-        marked.withColumn("_rank", F.row_number().over(inside))
+        marked.withColumn("_in_block", F.row_number().over(inside))
         .join(offsets, [*keys, "_band", "_block"])
-        .withColumn(out, F.col("_offset") + F.col("_rank") - 1)
-        .drop(*keys, "_band", "_order", "_block", "_rank", "_offset")
+        .withColumn(out, F.col("_offset") + F.col("_in_block") - 1)
+        .drop(*keys, "_band", "_order", "_block", "_in_block", "_offset")
     )

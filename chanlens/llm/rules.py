@@ -25,14 +25,15 @@ MOST_LOST = 0.5
 
 def line_fails() -> str:
     """SQL condition on ``line``: it is clutter, not prose."""
-    symbols = f"length(line) - length(translate(line, '{SYMBOLS}', ''))"
-    marks = "length(line) - length(translate(line, '.,;:!?…。', ''))"
+    # Searches that stop at the first hit stand before counts over the whole line.
     return f"""
         trim(line) != '' AND (
-            {symbols} >= greatest(3, length(line) div 20)
-            OR (length(line) >= 20 AND upper(line) = line AND lower(line) != line)
-            OR length(line) - length(replace(line, '!!', '')) >= greatest(6, length(line) div 20)
-            OR (length(line) >= 400 AND {marks} = 0)
+            (line RLIKE '[{SYMBOLS}]' AND
+                length(line) - length(translate(line, '{SYMBOLS}', '')) >= greatest(3, length(line) div 20))
+            OR (length(line) >= 20 AND NOT line RLIKE r'\\p{{Ll}}' AND line RLIKE r'\\p{{Lu}}')
+            OR (contains(line, '!!') AND
+                length(line) - length(replace(line, '!!', '')) >= greatest(6, length(line) div 20))
+            OR (length(line) >= 400 AND NOT line RLIKE '[.,;:!?…。]')
             OR (length(line) < 300 AND line RLIKE r'{BOILERPLATE}')
         )"""
 
@@ -45,7 +46,7 @@ def repeated_words(grams: str) -> str:
     """
     return f"""
         aggregate(
-            array_sort(filter(
+            sort_array(filter(
                 transform({grams}, (g, i) -> if(
                     g.hash <=> get({grams}, i - 1).hash OR g.hash <=> get({grams}, i + 1).hash, g.at, -1)),
                 at -> at >= 0)),
@@ -78,12 +79,12 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         "_grams",
         F.expr(
             "if(size(array_distinct(_hashes)) = size(_hashes), NULL,"
-            " array_sort(transform(_hashes, (h, i) -> named_struct('hash', h, 'at', i))))"
+            " sort_array(transform(_hashes, (h, i) -> named_struct('hash', h, 'at', i))))"
         ),
     ).withColumn("_spoken", F.expr(r"filter(_lines, line -> line RLIKE '[^\\x20\\x09-\\x0D]')"))
     judged = (
-        ordered.withColumn("word_chars", F.length(F.translate("_text", " \t\n\x0b\x0c\r", "")).cast("long"))
-        .withColumn("n_symbols", (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long"))
+        ordered.withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
+        .withColumn("n_symbols", F.regexp_count("_text", F.lit(f"[{SYMBOLS}]")).cast("long"))
         .withColumn("n_dup_lines", (F.size("_spoken") - F.size(F.array_distinct("_spoken"))).cast("long"))
         .withColumn("n_repeat_words", F.expr(f"coalesce({repeated_words('_grams')}, 0L)"))
         .withColumn("cleaned", F.expr(f"array_join(filter(_lines, line -> NOT ({line_fails()})), '\n')"))
