@@ -65,7 +65,7 @@ def mix_sources(
     most_copies: float = MOST_COPIES,
     seed: int = 17,
 ) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` per document.
+    """``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken`` and ``mark`` per document.
 
     ``size`` counts words (null or empty text: 0, taken 0 words). Documents
     are ordered by size inside their source, so that each size is sampled at
@@ -79,7 +79,7 @@ def mix_sources(
             "doc_id",
             "source",
             word_count(F.col("text")).alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", "n_chars" if "n_chars" in docs.columns else F.lit(0)).alias("mark"),
+            _mark(seed).alias("mark"),
         ),
         "mixing",
     )
@@ -111,11 +111,16 @@ def mix_sources(
     offsets = tried.select(F.col("source").alias("of"), F.least(*misses)["offset"].alias("offset"))
     return (
         placed.join(offsets, F.col("source").eqNullSafe(F.col("of")))
-        .select("doc_id", "size", "source_size", "target", _copies(F.col("offset")).alias("copies"))
+        .select("doc_id", "mark", "size", "source_size", "target", _copies(F.col("offset")).alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
 
+def _mark(seed: int) -> Column:
+    """Tells documents apart and gives them their order."""
+    return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+
+
 def _copies(offset: Column) -> Column:
     """Whole numbers that the document's stretch of expected copies crosses."""
     upto = F.floor((F.col("place") + 1) * F.col("rate") + offset)
@@ -124,4 +129,18 @@ def _copies(offset: Column) -> Column:
 
 def mix_sources_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix of the whole ``documents`` table at weights 1, 2, 3."""
-    return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("mark")
+
+
+def mixed(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The documents themselves, each as many times as the mix takes it."""
+    taken = mix_sources(docs, seed=seed).groupBy("mark").agg(F.sum("copies").cast("int").alias("_times"))
+    # Rows equal in id, source and text have their copies in one sum.
+    once = docs.withColumn("mark_", _mark(seed)).join(
+        taken.filter("_times > 0").withColumnRenamed("mark", "mark_"), "mark_"
+    )
+    return (
+        once.dropDuplicates(["mark_"])
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .select(docs.columns)
+    )

@@ -14,6 +14,7 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -49,18 +50,18 @@ def _encoding(path: str):
 class _Chunks(dict):
     """Ids, as bytes, of text between two spaces, with ``before`` put in front.
 
-    Most words of a corpus come again and again. The memory is emptied when it
-    holds a few hundred thousand entries.
+    Most words of a corpus come again and again, and the common ones come
+    early, so the first ``most`` that a process meets are remembered.
     """
 
+    most = 600_000
+
     def __init__(self, encoding, before: str):
         self.encoding, self.before = encoding, before
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(self.before + chunk), dtype="<u4").tobytes()
-        if len(chunk) < 64:
-            if len(self) > 300_000:
-                self.clear()
+        ids = array("I", self.encoding.encode_ordinary(self.before + chunk)).tobytes()
+        if len(chunk) < 64 and len(self) < self.most:
             self[chunk] = ids
         return ids
 
@@ -191,6 +192,10 @@ def pack_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = No
 
     ``tokenizers`` is the folder of vocabulary files, TOKENIZER_DIR by default.
     """
+    return packed(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizers)
+
+
+def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of the documents and their places in sequences of 2048 tokens."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return pack(saved(tokenized_pieces(docs, ranks), "packing"))

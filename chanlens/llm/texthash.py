@@ -52,9 +52,9 @@ class TextHash:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
     def windows(self, length: int) -> np.ndarray:
-        """The hash of every stretch of ``length`` bytes."""
+        """An unmixed hash of every stretch of ``length`` bytes; its upper bits are the good ones."""
         n = len(self.data) - length + 1
-        return mix((self._sums[length:] - self._sums[:n]) * self._inverse[:n])
+        return (self._sums[length:] - self._sums[:n]) * self._inverse[:n]
 
 
 def shingles(data: bytes, words: int) -> np.ndarray:
