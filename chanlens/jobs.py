@@ -203,8 +203,12 @@ def rolling_7day_roas(spark: SparkSession, root: str) -> DataFrame:
 
 # -- quality -----------------------------------------------------------------------
 def staging_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The seven warning-level checks on the staged tables."""
-    return quality.run_checks(staged(spark, root), quality.staging_checks())
+    """The seven warning-level checks on the staged tables, after saving their summary."""
+    folder = new_run_folder(spark, "dq_reports")
+    quality.run_checks(staged(spark, root), quality.staging_checks()).write.parquet(f"{folder}/staging_results")
+    results = spark.read.parquet(f"{folder}/staging_results")
+    pipeline.save_summary(spark, quality.summarize(results, "staging"), f"{folder}/staging")
+    return results
 
 
 def gate_results(spark: SparkSession, root: str) -> DataFrame:
@@ -224,13 +228,12 @@ def _suite_summaries(spark: SparkSession, root: str) -> DataFrame:
     return s.unionByName(g)
 
 
-def quality_gate(spark: SparkSession, root: str, block: bool = False) -> DataFrame:
+def quality_gate(spark: SparkSession, root: str, block: bool = True) -> DataFrame:
     """The gate's five results, after saving the gate summary.
 
-    The summary is written before anything is decided. With ``block=True``
-    the job then raises ``GateFailedError`` when a check is fatal, which is
-    what ``elt_run`` does before publishing; by default it returns the
-    results so the verdict can be inspected.
+    The summary is written before anything is decided. The job then raises
+    ``GateFailedError`` when a check is fatal; with ``block=False`` it returns
+    the results all the same, so that the verdict can be inspected.
     """
     folder = new_run_folder(spark, "dq_reports")
     results_path = f"{folder}/gate_results"
@@ -288,7 +291,6 @@ LEFT JOIN mart_funnel_conversion f ON f.channel = m.channel
 
 
 #: Reference SQL for the default analyst query, over the raw tables.
-DEFAULT_ANALYST_REFERENCE_SQL = f"WITH {marts.MARTS_SQL} {DEFAULT_ANALYST_SQL}"
 
 
 def warehouse_sql(spark: SparkSession, root: str, query: str | None = None) -> DataFrame:
@@ -835,7 +837,7 @@ def dq_gate(spark: SparkSession, root: str) -> DataFrame:
     One row: the stage, the number of fatal checks and ``publish``, true
     only when there are none. ``quality.gate`` raises on the same verdict.
     """
-    results = quality_gate(spark, root)
+    results = quality_gate(spark, root, block=False)
     return results.agg(F.count_if("fatal").cast("long").alias("fatal_failures")).select(
         F.lit("gate").alias("stage"), "fatal_failures", (F.col("fatal_failures") == 0).alias("publish")
     )
@@ -896,55 +898,10 @@ def fn_format_values(spark: SparkSession, root: str) -> DataFrame:
 # -- reference SQL for the single-operator jobs ------------------------------------------------
 _MART_COLUMNS = "spend, impressions, clicks, page_views, signups, purchases, revenue, roas"
 
-FILTER_PAID_CHANNELS_SQL = f"""WITH {marts.MARTS_SQL}
-SELECT * FROM mart_channel_performance_daily
-WHERE channel IN ('google_ads', 'facebook_ads', 'tiktok_ads', 'linkedin_ads')"""
-
-JOIN_INNER_SQL = f"""WITH {marts.MARTS_SQL},
-p AS (SELECT user_id, utm_channel AS channel, count(*) AS n_purchases FROM int_web_events
-      WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY 1, 2),
-d AS (SELECT user_id, CAST(sum(CAST(deal_value AS DECIMAL(28,6))) AS DOUBLE) AS deal_value, count(*) AS n_deals
-      FROM int_crm_sales WHERE NOT is_open_deal AND user_id IS NOT NULL GROUP BY 1)
-SELECT p.user_id, p.channel, p.n_purchases, d.deal_value, d.n_deals FROM p JOIN d USING (user_id)"""
-
-AGG_GROUPED_SUM_SQL = f"WITH {marts.MARTS_SQL} SELECT * FROM spend_daily"
-
-AGG_CONDITIONAL_COUNT_SQL = f"WITH {marts.MARTS_SQL} SELECT * FROM events_daily"
-
-AGG_CONDITIONAL_SUM_SQL = f"""WITH {marts.MARTS_SQL}
-SELECT utm_channel AS channel,
-       CAST(coalesce(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE event_type = 'purchase'), 0) AS DOUBLE)
-         AS revenue
-FROM int_web_events GROUP BY utm_channel"""
-
-AGG_COUNT_DISTINCT_SQL = f"""WITH {marts.MARTS_SQL}
-SELECT utm_channel AS channel, 'channel' AS level, count(DISTINCT user_id) AS users
-FROM int_web_events GROUP BY utm_channel
-UNION ALL SELECT NULL, 'total', count(DISTINCT user_id) FROM int_web_events"""
-
-AGG_ROW_COUNTS_SQL = f"""WITH {marts.MARTS_SQL}
-""" + "\nUNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in pipeline.ALL_TABLES
-)
-
-FN_DAY_BUCKET_SQL = f"""WITH {marts.MARTS_SQL}
-SELECT CAST(timestamp AS DATE) AS day, count(*) AS events FROM int_web_events GROUP BY 1"""
 
 FN_CONCAT_KEY_SQL = f"""WITH {cleaning.STAGED_SQL}
 SELECT *, campaign_id || CAST(date AS VARCHAR) AS campaign_day_key FROM stg_ad_spend"""
 
-SORT_ROWS_SQL = f"""WITH {marts.MARTS_SQL}
-SELECT *, row_number() OVER (ORDER BY date ASC NULLS LAST, channel ASC NULLS LAST,
-                             {", ".join(c + " ASC NULLS LAST" for c in _MART_COLUMNS.split(", "))}) AS position
-FROM mart_channel_performance_daily"""
-
-FN_FORMAT_VALUES_SQL = f"""WITH {marts.MARTS_SQL}
-SELECT c.channel, format('{{:,.2f}}', c.total_spend) AS total_spend_text,
-       CASE WHEN c.cac IS NOT NULL THEN format('{{:,.2f}}', c.cac) END AS cac_text,
-       CASE WHEN f.signup_to_purchase_rate IS NOT NULL
-            THEN printf('%.1f', f.signup_to_purchase_rate * 100) || '%' END AS signup_to_purchase_text
-FROM mart_customer_acquisition_cost c LEFT JOIN mart_funnel_conversion f ON f.channel = c.channel"""
-
 
 def _single_check_sql(suite_sql: str, ordinal: int, severity: str) -> str:
     fatal = "NOT passed" if severity == "fail" else "false"

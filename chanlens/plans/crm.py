@@ -26,7 +26,7 @@ def deals_by_lead_source(int_crm_sales: DataFrame) -> DataFrame:
 
 def sales_rep_leaderboard(int_crm_sales: DataFrame, top: int = 10) -> DataFrame:
     """The reps with the most closed deal value; rep names trimmed, lower case."""
-    rep = F.lower(F.trim(F.col("sales_rep")))
+    rep = F.lower(F.regexp_replace("sales_rep", r"^\s+|\s+$", ""))
     per_rep = (
         int_crm_sales.where(~F.col("is_open_deal") & F.col("sales_rep").isNotNull())
         .groupBy(rep.alias("sales_rep"))
@@ -118,7 +118,7 @@ SELECT lead_source, is_open_deal, count(*) AS n_deals, count(DISTINCT user_id) A
 FROM int_crm_sales GROUP BY 1, 2"""
 
 SALES_REP_LEADERBOARD_SQL = f"""WITH {CLEANED_SQL},
-r AS (SELECT lower(trim(sales_rep)) AS sales_rep, count(*) AS n_deals,
+r AS (SELECT lower(regexp_replace(sales_rep, '^\\s+|\\s+$', '', 'g')) AS sales_rep, count(*) AS n_deals,
              CAST(coalesce(sum(CAST(deal_value AS DECIMAL(28,6))), 0) AS DOUBLE) AS closed_value,
              avg(deal_value) AS avg_deal_value
       FROM int_crm_sales WHERE NOT is_open_deal AND sales_rep IS NOT NULL GROUP BY 1),

@@ -177,15 +177,17 @@ def deal_close_forecast(
     ``crm_sales`` holds every synced deal version (with ``synced_at``). A
     deal is open at a time when its newest version synced by then has no
     close date. The model is trained on deals open at ``as_of`` minus the
-    horizon, labelled by whether a version synced before ``as_of`` shows
-    them closed within the horizon; so only data before ``as_of`` is used.
+    horizon, labelled by whether a version synced by ``as_of`` shows them
+    closed within the horizon; so only data up to ``as_of`` is used. One deal
+    of each outcome, with average features, is added to the training rows, so
+    that a short history still gives chances between 0 and 1.
     """
 
     def state_at(t: dt.datetime) -> DataFrame:
         ts = F.lit(t).cast("timestamp_ntz")
         w = Window.partitionBy("deal_id").orderBy(F.col("synced_at").desc(), F.col("close_date").desc_nulls_last())
         return (
-            crm_sales.where(F.col("synced_at") < ts)
+            crm_sales.where(F.col("synced_at") <= ts)
             .withColumn("_r", F.row_number().over(w))
             .where("_r = 1")
             .drop("_r")
@@ -197,7 +199,7 @@ def deal_close_forecast(
         state_at(as_of)
         .where(
             F.col("close_date").isNotNull()
-            & (F.col("close_date") < F.lit(as_of).cast("timestamp_ntz"))
+            & (F.col("close_date") <= F.lit(as_of).cast("timestamp_ntz"))
         )
         .select("deal_id", F.lit(1.0).alias("label"))
     )
@@ -211,13 +213,11 @@ def deal_close_forecast(
         "deal_id", "user_id", "deal_value", "close_date"
     )
     feats = deal_features(open_now, events, as_of)
-    if train.select("label").distinct().count() < 2:
-        # Too little history to learn from: fall back to the overall close rate.
-        rate = train.agg(F.avg("label")).first()[0] or 0.0
-        scored = feats.withColumn("p_close", F.lit(float(rate)))
-    else:
-        model = _classifier(DEAL_FEATURES).fit(train)
-        scored = model.transform(feats).withColumn("p_close", vector_to_array("probability")[1])
+    average = train.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in DEAL_FEATURES]).withColumn(
+        "label", F.explode(F.array(F.lit(0.0), F.lit(1.0)))
+    )
+    model = _classifier(DEAL_FEATURES).fit(train.select(*DEAL_FEATURES, "label").unionByName(average))
+    scored = model.transform(feats).withColumn("p_close", vector_to_array("probability")[1])
     return scored.select(
         "deal_id",
         "user_id",
@@ -228,20 +228,18 @@ def deal_close_forecast(
 
 
 # -- revenue forecast ------------------------------------------------------------------------
-def channel_revenue_forecast(daily: DataFrame, horizon_days: int = 7, history_days: int = 28) -> DataFrame:
+def channel_revenue_forecast(daily: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Daily purchase revenue per channel for the ``horizon_days`` after the history.
 
     A per-channel linear trend plus day-of-week effect, fitted by least
-    squares on the last ``history_days`` of the daily mart. The fit is a
+    squares on the whole daily mart. The fit is a
     handful of sums per channel (closed-form normal equations), so it is an
     aggregate, not a per-channel model object.
     """
     base = daily.where(F.col("date").isNotNull() & F.col("channel").isNotNull())
     per_day = base.groupBy("channel", "date").agg(exact_sum("revenue").alias("revenue"))
     last = per_day.agg(F.max("date").alias("d")).scalar()
-    hist = per_day.where(F.col("date") > F.date_sub(last, history_days)).withColumn(
-        "x", F.datediff(F.col("date"), last).cast("double")
-    )
+    hist = per_day.withColumn("x", F.datediff(F.col("date"), last).cast("double"))
     dow = hist.groupBy("channel", F.dayofweek("date").alias("dow")).agg(F.avg("revenue").alias("dow_mean"))
     level = hist.groupBy("channel").agg(F.avg("revenue").alias("mean"))
     dow_effect = dow.join(level, "channel").select("channel", "dow", (F.col("dow_mean") - F.col("mean")).alias("eff"))
@@ -279,14 +277,13 @@ def channel_revenue_forecast(daily: DataFrame, horizon_days: int = 7, history_da
 
 # -- media mix and budget -----------------------------------------------------------------------
 MMM_DECAY = 0.5
-MMM_LAGS = 7
 
 
-def adstocked_spend(daily: DataFrame, channels=PAID_CHANNELS, decay: float = MMM_DECAY, lags: int = MMM_LAGS) -> DataFrame:
+def adstocked_spend(daily: DataFrame, channels=PAID_CHANNELS, decay: float = MMM_DECAY) -> DataFrame:
     """Daily spend per paid channel with geometric carry-over, one column each.
 
-    ``adstock(t) = sum_k decay^k * spend(t - k)`` over ``lags`` days, from a
-    pivot of the daily mart and range windows over the day number.
+    ``adstock(t)`` sums ``decay^k * spend(t - k)`` over all earlier days. Days
+    are counted on the calendar, so a day without rows still lets a day pass.
     """
     spend = (
         daily.where(F.col("channel").isin(list(channels)) & F.col("date").isNotNull())
@@ -297,11 +294,14 @@ def adstocked_spend(daily: DataFrame, channels=PAID_CHANNELS, decay: float = MMM
     )
     revenue = daily.where(F.col("date").isNotNull()).groupBy("date").agg(exact_sum("revenue").alias("revenue"))
     days = spend.join(revenue, "date", "full").fillna(0.0).withColumn("_d", F.unix_date("date"))
-    w = Window.orderBy("_d")
-    cols = []
-    for ch in channels:
-        terms = [F.coalesce(F.lag(ch, k).over(w), F.lit(0.0)) * (decay**k) for k in range(lags)]
-        cols.append(sum(terms[1:], terms[0]).alias(f"adstock_{ch}"))
+    so_far = Window.orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("_past", F.collect_list(F.struct("_d", *channels)).over(so_far))
+    cols = [
+        F.aggregate(
+            "_past", F.lit(0.0), lambda total, day: total + day[ch] * F.pow(F.lit(decay), F.col("_d") - day["_d"])
+        ).alias(f"adstock_{ch}")
+        for ch in channels
+    ]
     return days.select("date", "revenue", *[F.col(c) for c in channels], *cols)
 
 
@@ -360,7 +360,8 @@ def budget_reallocation(mmm: DataFrame) -> DataFrame:
     split of a fixed budget B is water-filling: ``spend_c = max(0,
     coefficient_c / lam - 1)`` with ``lam`` set so the spends add up to B.
     The inputs are one row per channel of the fitted model, so the search
-    runs over a handful of numbers; ``lam`` is found by bisection.
+    runs over a handful of numbers; ``lam`` is found by bisection. When no
+    channel responds to spend, the current split stays.
     """
     rows = mmm.select("channel", "coefficient", "total_spend", "n_days").collect()
     spark = mmm.sparkSession
@@ -371,7 +372,7 @@ def budget_reallocation(mmm: DataFrame) -> DataFrame:
     def spend_at(lam: float) -> dict[str, float]:
         return {c: max(0.0, k / lam - 1.0) for c, k in coef.items()}
 
-    proposed = {c: 0.0 for c in coef}
+    proposed = dict(current)
     if budget > 0 and any(k > 0 for k in coef.values()):
         lo, hi = 1e-12, max(coef.values())
         for _ in range(200):

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlens.functions.numeric import MONEY, exact_sum
-from chanlens.plans.marts import MARTS_SQL
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -151,28 +150,3 @@ WITH l AS (
 SELECT source, latest_day, CAST(DATE '2026-04-01' - latest_day AS INTEGER) AS lag_days,
        coalesce(DATE '2026-04-01' - latest_day <= 1, false) AS is_fresh
 FROM l"""
-
-MART_RECONCILIATION_SQL = f"""WITH {MARTS_SQL},
-src AS (
-  SELECT 'spend' AS measure, CAST(sum(CAST(spend AS DECIMAL(28,6))) AS DOUBLE) AS source_total FROM int_ad_spend
-  UNION ALL SELECT 'impressions', CAST(sum(impressions) AS DOUBLE) FROM int_ad_spend
-  UNION ALL SELECT 'clicks', CAST(sum(CAST(clicks AS DECIMAL(28,6))) AS DOUBLE) FROM int_ad_spend
-  UNION ALL SELECT 'page_views', count(*) FILTER (WHERE event_type = 'page_view') FROM int_web_events
-  UNION ALL SELECT 'signups', count(*) FILTER (WHERE event_type = 'signup') FROM int_web_events
-  UNION ALL SELECT 'purchases', count(*) FILTER (WHERE event_type = 'purchase') FROM int_web_events
-  UNION ALL SELECT 'revenue', CAST(sum(CAST(revenue AS DECIMAL(28,6))) FILTER (WHERE event_type = 'purchase')
-                                   AS DOUBLE) FROM int_web_events),
-m AS (
-  SELECT 'spend' AS measure, CAST(sum(CAST(spend AS DECIMAL(28,6))) AS DOUBLE) AS mart_total
-  FROM mart_channel_performance_daily
-  UNION ALL SELECT 'impressions', CAST(sum(impressions) AS DOUBLE) FROM mart_channel_performance_daily
-  UNION ALL SELECT 'clicks', CAST(sum(CAST(clicks AS DECIMAL(28,6))) AS DOUBLE) FROM mart_channel_performance_daily
-  UNION ALL SELECT 'page_views', sum(page_views) FROM mart_channel_performance_daily
-  UNION ALL SELECT 'signups', sum(signups) FROM mart_channel_performance_daily
-  UNION ALL SELECT 'purchases', sum(purchases) FROM mart_channel_performance_daily
-  UNION ALL SELECT 'revenue', CAST(sum(CAST(revenue AS DECIMAL(28,6))) AS DOUBLE)
-  FROM mart_channel_performance_daily)
-SELECT measure, coalesce(source_total, 0) AS source_total, coalesce(mart_total, 0) AS mart_total,
-       coalesce(mart_total, 0) - coalesce(source_total, 0) AS difference,
-       abs(coalesce(mart_total, 0) - coalesce(source_total, 0)) <= 0.000001 AS matched
-FROM src JOIN m USING (measure)"""

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -188,6 +188,11 @@ def _merge_counts(state: DataFrame, partial: DataFrame, keys: list[str], measure
     return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
+def _same_group(counts: DataFrame, day: str, channel: str) -> Column:
+    """Rows of one day and channel; events without a channel are one group."""
+    return (counts["day"] == F.col(day)) & counts["channel"].eqNullSafe(F.col(channel))
+
+
 def channel_daily(
     stream: DataFrame,
     root: str,
@@ -207,9 +212,8 @@ def channel_daily(
         fresh = sink.new_events(batch, batch_id)
         previous = _batch_table(spark, f"{root}/state", batch_id - 1, DAILY_STATE_SCHEMA)
         merged = _merge_counts(previous, channel_daily_partials(fresh, lateness_hours), ["day", "channel"], measures)
-        merged = merged.join(
-            previous.select("day", "channel", "emitted"), ["day", "channel"], "left"
-        )
+        known = previous.select(F.col("day").alias("_day"), F.col("channel").alias("_channel"), "emitted")
+        merged = merged.join(known, _same_group(merged, "_day", "_channel"), "left").drop("_day", "_channel")
         # Input arrives in received_at order: this batch holds the newest rows.
         horizon = batch.agg(F.max("received_at").alias("h")).scalar()
         closes = F.to_timestamp_ntz(F.date_add("day", 1)) + F.expr(f"INTERVAL {lateness_hours} HOURS")
@@ -223,9 +227,10 @@ def channel_daily(
             batch_id,
         )
         written = spark.read.parquet(path)
-        emit = written.join(
-            merged.where("_ready").select("day", "channel"), ["day", "channel"], "left_semi"
-        ).drop("emitted")
+        before = previous.where("emitted").select(F.col("day").alias("_day"), F.col("channel").alias("_channel"))
+        emit = (
+            written.where("emitted").join(before, _same_group(written, "_day", "_channel"), "left_anti").drop("emitted")
+        )
         _write_batch(emit, f"{root}/emitted", batch_id)
         _mark_done(spark, root, batch_id)
 

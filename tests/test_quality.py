@@ -20,13 +20,13 @@ def ints(values, name="id"):
 
 
 def test_uniqueness_fails_on_duplicate(spark):
-    r = run(spark, {"t": ints([1, 2, 2, 3])}, Uniqueness("t", "id"))
+    r = run(spark, {"t": ints([5, 8, 5, 6, 9])}, Uniqueness("t", "id"))
     assert (r["passed"], r["n_violations"], r["fatal"]) == (False, 1, True)
-    assert r["detail"] == "1 duplicate id value(s) out of 4 rows"
+    assert r["detail"] == "1 duplicate id value(s) out of 5 rows"
 
 
 def test_uniqueness_passes(spark):
-    r = run(spark, {"t": ints([1, 2, 3])}, Uniqueness("t", "id"))
+    r = run(spark, {"t": ints([4, 9])}, Uniqueness("t", "id"))
     assert (r["passed"], r["n_violations"], r["detail"]) == (True, 0, "no duplicates")
 
 
@@ -45,17 +45,17 @@ def test_uniqueness_composite_key_is_null_when_a_part_is_null(spark):
 
 
 def test_completeness_thresholds(spark):
-    t = {"t": ints([1, None, 3, 4], "v")}
+    t = {"t": ints([2, None, 7, 1, 6], "v")}
     strict = run(spark, t, Completeness("t", "v", 0.0))
     loose = run(spark, t, Completeness("t", "v", 0.5))
     assert (strict["passed"], loose["passed"]) == (False, True)
-    assert strict["detail"] == "1/4 nulls (25.0%), threshold 0.0%"
-    edge = run(spark, t, Completeness("t", "v", 0.25))
+    assert strict["detail"] == "1/5 nulls (20.0%), threshold 0.0%"
+    edge = run(spark, t, Completeness("t", "v", 0.2))
     assert (edge["passed"], edge["n_violations"]) == (True, 1)
 
 
 def test_value_range_minimum(spark):
-    df = {"t": ([(Decimal("10.0"),), (Decimal("-5.0"),), (Decimal("3.0"),)], "spend decimal(10,2)")}
+    df = {"t": ([(Decimal("-0.5"),), (Decimal("12.5"),)], "spend decimal(10,2)")}
     r = run(spark, df, ValueRange("t", "spend", min_value=0))
     assert (r["passed"], r["n_violations"]) == (False, 1)
     assert r["detail"] == "1 row(s) outside [0, None]"
@@ -68,8 +68,8 @@ def test_value_range_bounds_are_inclusive_and_null_never_violates(spark):
 
 def test_referential_integrity_counts_orphans(spark):
     tables = {
-        "parent": ([("A",), ("B",)], "id string"),
-        "child": ([("A",), ("C",), (None,)], "parent_id string"),
+        "parent": ([("K",), ("L",), ("M",)], "id string"),
+        "child": ([("Z",), (None,), ("L",), ("L",)], "parent_id string"),
     }
     r = run(spark, tables, ReferentialIntegrity("child", "parent_id", "parent", "id"))
     assert (r["passed"], r["n_violations"]) == (False, 1)
