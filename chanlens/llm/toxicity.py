@@ -4,19 +4,24 @@ A word such as "trash" is no insult by itself. Five small transducers read a
 clause side by side: insults, threats, whom the clause speaks to, negation and
 reported speech. Their product is one finite machine, built once, and what it
 puts out for a clause says whether an insult or a threat stands there plainly,
-is aimed at someone, is denied, or only reported. Weights of these signs are
-learned from labelled documents, starting from what each sign means.
+is aimed at someone, is denied, or only reported. Labelled documents add to the
+listed insults those words, and word stems, that stand almost only in toxic ones.
+Weights of the signs are learned from the same documents, starting from what each
+sign means.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from . import logistic
 from .store import saved, thinned
@@ -45,7 +50,7 @@ SYMBOLS = {
     )
     for word in words
 }
-MARKED = frozenset(INSULTS) | frozenset(THREATS)
+CLAIMED = frozenset(["insult", "threat"])
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
 CLAUSE = re.compile(r"[.!?;:,\n]+")
 
@@ -61,8 +66,16 @@ SIGNS = {
     "reported threat": 0.5,
 }
 START_BIAS = -4.0
-#: About the most labelled documents that the weights are fitted on.
+#: About the most labelled documents that insults and weights are learned from.
 MOST_LABELLED = 50_000
+#: A learned insult stands in toxic documents at least this often ...
+INSULT_SHARE = 0.75
+#: ... and so often that chance would do it once in e^12 times.
+INSULT_EVIDENCE = 12.0
+#: Lengths of the word beginnings that can be stems. A stem needs an ending,
+#: and is learned from three words or more.
+STEMS = range(4, 11)
+STEM_WORDS = 3
 
 #: A transducer's moves, from (state, symbol) to a state; without a move it stays.
 Machine = dict[tuple[int, str], int]
@@ -108,11 +121,38 @@ def compose() -> dict[tuple[tuple[int, ...], str], tuple[int, ...]]:
 MOVES = compose()
 
 
-def clause_signs(words: list[str]) -> Iterator[str]:
-    """The signs that a clause, given as lower-case words, holds."""
+@dataclass
+class Lexicon:
+    """What each word puts into the machine: the lists above and what was learned."""
+
+    insults: frozenset[str] = frozenset()
+    stems: frozenset[str] = frozenset()
+    #: Words that begin like an insult but are none.
+    harmless: frozenset[str] = frozenset()
+    known: dict[str, str] = field(default_factory=dict, repr=False)
+
+    def symbol(self, word: str) -> str:
+        found = self.known.get(word)
+        if found is None:
+            if len(self.known) >= 200_000:
+                self.known.clear()
+            found = self.known[word] = self._look_up(word.replace("'", "").replace("’", ""))
+        return found
+
+    def _look_up(self, word: str) -> str:
+        if word in SYMBOLS:
+            return SYMBOLS[word]
+        if word in self.insults:
+            return "insult"
+        stemmed = word not in self.harmless and any(word[:n] in self.stems for n in STEMS if n < len(word))
+        return "insult" if stemmed else "other"
+
+
+def clause_signs(symbols: list[str]) -> Iterator[str]:
+    """The signs that a clause, given as its words' symbols, holds."""
     state = (0, 0, 0, 0, 0)
-    for word in words:
-        state = MOVES[state, SYMBOLS.get(word.replace("'", "").replace("’", ""), "other")]
+    for symbol in symbols:
+        state = MOVES[state, symbol]
     _, report, target, *claims = state
     for kind, claim in zip(("insult", "threat"), claims):
         if claim:
@@ -120,32 +160,96 @@ def clause_signs(words: list[str]) -> Iterator[str]:
             yield how + kind
 
 
-def text_signs(text: str | None) -> list[int]:
+def text_signs(text: str | None, lexicon: Lexicon = Lexicon()) -> list[int]:
     """How many clauses of the text hold each sign, in the order of SIGNS."""
     counts = dict.fromkeys(SIGNS, 0)
     lowered = (text or "").lower()
-    if not MARKED.isdisjoint(WORD.findall(lowered)):
+    if not CLAIMED.isdisjoint(map(lexicon.symbol, set(WORD.findall(lowered)))):
         for clause in CLAUSE.split(lowered):
-            words = WORD.findall(clause)
-            if not MARKED.isdisjoint(words):
-                for sign in clause_signs(words):
+            symbols = [lexicon.symbol(word) for word in WORD.findall(clause)]
+            if not CLAIMED.isdisjoint(symbols):
+                for sign in clause_signs(symbols):
                     counts[sign] += 1
     return list(counts.values())
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def signs(texts: pd.Series) -> pd.Series:
-    return texts.map(text_signs)
+def signs(text: str, lexicon: Lexicon) -> Column:
+    """The signs of the texts in column ``text``."""
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def read(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text_signs(text, lexicon))
+
+    return read(text)
+
+
+@F.pandas_udf(StructType().add("family", LongType()).add("words", ArrayType(StringType())))
+def vocabulary(texts: pd.Series) -> pd.DataFrame:
+    """Distinct unlisted words of each text, and a number that most near copies share."""
+    rows = []
+    for text in texts:
+        words = WORD.findall((text or "").lower())
+        runs = {" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+        rows.append((min(zlib.crc32(run.encode()) for run in runs), sorted(set(words) - SYMBOLS.keys())))
+    return pd.DataFrame(rows, columns=["family", "words"])
+
+
+def learn_insults(docs: DataFrame, labelled: DataFrame) -> Lexicon:
+    """Words and stems that stand almost only in toxic documents.
+
+    ``labelled`` holds ``doc_id`` and ``toxic`` of a bounded sample. Near copies
+    count once, as a text copied a hundred times says no more than one.
+    """
+    read = (
+        docs.join(labelled, "doc_id")
+        .select("toxic", vocabulary("text").alias("v"))
+        .groupBy("v.family")
+        .agg(F.max(F.struct("toxic", "v.words")).alias("one"))
+        .select("one.*")
+    )
+    read = saved(read, "toxicity-words")
+    total, toxic = read.agg(F.count("*"), F.sum("toxic")).first()
+    if not toxic or toxic == total:
+        return Lexicon()
+    base = toxic / total
+    words = (
+        read.select("toxic", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
+    )
+    lengths = F.array(*[F.lit(n) for n in STEMS])
+    beginnings = F.transform(F.filter(lengths, lambda n: n < F.length("word")), lambda n: F.col("word").substr(F.lit(1), n))
+    stems = (
+        words.select(F.explode(beginnings).alias("stem"), "bad", "all")
+        .groupBy("stem")
+        .agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"), F.count("*").alias("words"))
+        .filter(F.col("words") >= STEM_WORDS)
+    )
+    good = F.col("all") - F.col("bad")
+    evidence = F.col("bad") * F.log(F.col("bad") / F.col("all") / base) + F.when(
+        good > 0, good * F.log(good / F.col("all") / (1 - base))
+    ).otherwise(0.0)
+    telling = (F.col("bad") >= INSULT_SHARE * F.col("all")) & (evidence >= INSULT_EVIDENCE)
+    found = frozenset(r["stem"] for r in stems.filter(telling).select("stem").collect())
+    insults = frozenset(r["word"] for r in words.filter(telling).select("word").collect())
+    # As many sightings as an insult needs, but too often in documents that are not toxic.
+    seen = math.ceil(INSULT_EVIDENCE / -math.log(base))
+    begins = F.exists(beginnings, lambda b: b.isin(*found)) if found else F.lit(False)
+    cleared = words.filter(begins & (F.col("all") >= seen) & (F.col("bad") < INSULT_SHARE * F.col("all")))
+    return Lexicon(insults, found, frozenset(r["word"] for r in cleared.select("word").collect()))
+
+
+def sampled(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``toxic`` of about MOST_LABELLED labelled documents, by a hash of their id."""
+    return thinned(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id", MOST_LABELLED)
 
 
-def learn_weights(signed: DataFrame, labels: DataFrame) -> list[float]:
+def learn_weights(signed: DataFrame, labelled: DataFrame) -> list[float]:
     """Weights of the signs, the bias last, from ``doc_id``, ``signs`` and labels.
 
-    About MOST_LABELLED documents are used, chosen by a hash of their id.
     Rows without a label are left out; with no labels at all the starting
     weights hold.
     """
-    labelled = thinned(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id", MOST_LABELLED)
     rows = signed.join(labelled, "doc_id").select("signs", "toxic").collect()
     prior = np.array([*SIGNS.values(), START_BIAS])
     if not rows:
@@ -170,8 +274,10 @@ def held_out() -> Column:
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    signed = saved(docs.select("doc_id", held_out().alias("held_out"), signs("text").alias("signs")), "toxicity")
-    weights = learn_weights(signed.filter("NOT held_out"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    labelled = sampled(spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out()))
+    lexicon = learn_insults(docs, labelled)
+    signed = saved(docs.select("doc_id", held_out().alias("held_out"), signs("text", lexicon).alias("signs")), "toxicity")
+    weights = learn_weights(signed, labelled)
     return signed.select(
         "doc_id", "held_out", score(F.col("signs"), weights).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -179,6 +285,7 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
-    signed = saved(docs.withColumn("_signs", signs("text")), "toxicity")
-    weights = learn_weights(signed.select("doc_id", F.col("_signs").alias("signs")), labels)
+    labelled = sampled(labels)
+    signed = saved(docs.withColumn("_signs", signs("text", learn_insults(docs, labelled))), "toxicity")
+    weights = learn_weights(signed.select("doc_id", F.col("_signs").alias("signs")), labelled)
     return signed.filter(score(F.col("_signs"), weights) < 0.5).drop("_signs")
