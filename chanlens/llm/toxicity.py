@@ -240,8 +240,14 @@ def learn_insults(docs: DataFrame, labelled: DataFrame) -> Lexicon:
 
 
 def sampled(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``toxic`` of about MOST_LABELLED labelled documents, by a hash of their id."""
-    return thinned(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id", MOST_LABELLED)
+    """``doc_id`` and ``toxic`` of about MOST_LABELLED labelled documents, by a hash of their id.
+
+    With one row per document the sample is small at any size of the table, so
+    it is sent to the documents and not they to it. Of differing labels the
+    toxic one counts.
+    """
+    one_each = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return F.broadcast(thinned(one_each, "doc_id", MOST_LABELLED))
 
 
 def learn_weights(signed: DataFrame, labelled: DataFrame) -> list[float]:

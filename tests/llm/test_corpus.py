@@ -274,6 +274,19 @@ def test_clause_grammar(text, sign):
     assert dict(zip(toxicity.SIGNS, toxicity.text_signs(text))) == {s: int(s == sign) for s in toxicity.SIGNS}
 
 
+def test_insults_are_learned_from_labels(spark):
+    """Made-up insults "zorkel..." make texts toxic; the bare word, and a text copied often, do not."""
+    rng = random.Random(5)
+    endings = ["ka", "mi", "tu", "po"]
+    texts = [(prose(rng, 40) + " zorkel" + endings[i % 4], 1) for i in range(40)]
+    texts += [(prose(rng, 40) + (" zorkel" if i % 4 == 0 else ""), 0) for i in range(160)]
+    texts += [("copied qwertz " + prose(random.Random(6), 40), 1)] * 30
+    docs = saved(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id bigint, text string"), "test")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)] * 2, "doc_id bigint, toxic int")
+    lexicon = toxicity.learn_insults(docs, toxicity.sampled(labels))
+    assert [lexicon.symbol(w) for w in ("zorkelka", "zorkelnew", "zorkel", "qwertz")] == ["insult", "insult", "other", "other"]
+
+
 def test_toxicity_without_toxic_labels(spark, docs, labels):
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == docs.count()
