@@ -121,8 +121,10 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], rou
 def learn(docs: DataFrame, labels: DataFrame) -> CoTrained:
     """Train on a bounded sample of labelled documents and as many others."""
     columns = [content("text").alias("content"), "lang", "source", "n_chars"]
-    marked = thinned(labels.filter("quality IS NOT NULL").select("doc_id", "quality"), "doc_id", MOST_LABELLED)
-    known = docs.join(marked, "doc_id").select("doc_id", "quality", *columns).sort("doc_id", "quality").collect()
+    # One label per document, the better one if they differ, keeps the sample small enough to broadcast.
+    one_each = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    marked = thinned(one_each, "doc_id", MOST_LABELLED)
+    known = docs.join(F.broadcast(marked), "doc_id").select("doc_id", "quality", *columns).sort("doc_id", "quality").collect()
     others = thinned(docs, "doc_id", MOST_POOL).join(labels.select("doc_id"), "doc_id", "left_anti")
     pool = others.select("doc_id", *columns).sort("doc_id").collect()
 
