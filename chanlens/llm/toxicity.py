@@ -250,13 +250,12 @@ def sampled(labels: DataFrame) -> DataFrame:
     return F.broadcast(thinned(one_each, "doc_id", MOST_LABELLED))
 
 
-def learn_weights(signed: DataFrame, labelled: DataFrame) -> list[float]:
-    """Weights of the signs, the bias last, from ``doc_id``, ``signs`` and labels.
+def learn_weights(docs: DataFrame, labelled: DataFrame, lexicon: Lexicon) -> list[float]:
+    """Weights of the signs, the bias last, from the labelled documents.
 
-    Rows without a label are left out; with no labels at all the starting
-    weights hold.
+    With no labels at all the starting weights hold.
     """
-    rows = signed.join(labelled, "doc_id").select("signs", "toxic").collect()
+    rows = docs.join(labelled, "doc_id").select(signs("text", lexicon).alias("signs"), "toxic").collect()
     prior = np.array([*SIGNS.values(), START_BIAS])
     if not rows:
         return prior.tolist()
@@ -264,6 +263,18 @@ def learn_weights(signed: DataFrame, labelled: DataFrame) -> list[float]:
     return logistic.fit(x, np.array([r["toxic"] for r in rows], dtype=float), prior, 0.1).tolist()
 
 
+def with_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with their toxicity as ``_score``, learned from ``labels``.
+
+    Only the labelled sample is read while learning. Every text is then scored
+    in one pass, without a shuffle or a table in between.
+    """
+    labelled = sampled(labels)
+    lexicon = learn_insults(docs, labelled)
+    weights = learn_weights(docs, labelled, lexicon)
+    return docs.withColumn("_signs", signs("text", lexicon)).withColumn("_score", score(F.col("_signs"), weights)).drop("_signs")
+
+
 def score(signs: Column, weights: list[float]) -> Column:
     """Chance, from 0 to 1, that a document with these signs is toxic."""
     total = F.lit(weights[-1])
@@ -280,18 +291,15 @@ def held_out() -> Column:
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    labelled = sampled(spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out()))
-    lexicon = learn_insults(docs, labelled)
-    signed = saved(docs.select("doc_id", held_out().alias("held_out"), signs("text", lexicon).alias("signs")), "toxicity")
-    weights = learn_weights(signed, labelled)
-    return signed.select(
-        "doc_id", "held_out", score(F.col("signs"), weights).alias("score")
-    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = with_score(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out()))
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("_score").alias("score"),
+        (F.col("_score") >= 0.5).cast("int").alias("predicted"),
+    )
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
-    labelled = sampled(labels)
-    signed = saved(docs.withColumn("_signs", signs("text", learn_insults(docs, labelled))), "toxicity")
-    weights = learn_weights(signed.select("doc_id", F.col("_signs").alias("signs")), labelled)
-    return signed.filter(score(F.col("_signs"), weights) < 0.5).drop("_signs")
+    return with_score(docs, labels).filter("_score < 0.5").drop("_score")
