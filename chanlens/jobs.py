@@ -4,19 +4,21 @@ Every job reads the raw tables under ``root`` (``ad_spend``, ``web_events``,
 ``crm_sales``, ``feed_lines``), builds the layers it needs lazily and
 returns a DataFrame. Jobs whose purpose is to write (cleaned tables, marts,
 exports, loads and merges) write under the session's shared work folder
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+(``spark.checkpoint.dir``) and return what they wrote, read back. Given a
+``warehouse`` folder, they keep their tables there: a later run replaces them,
+skips delivered files that are already loaded, and finds the tables by name.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlens.functions.numeric import sum_type_revenue
 from chanlens.functions.text import concat_key, money_text, percent_text
-from chanlens.operators import orphans
+from chanlens.operators import orphans, ranks
 from chanlens.plans import (
     attribution,
     behaviour,
@@ -31,7 +33,7 @@ from chanlens.plans import (
     quality,
     reports,
 )
-from chanlens.session import new_run_folder
+from chanlens.session import new_run_folder, stored
 from chanlens.sources import feeds
 from chanlens.sources.raw import STAGING_COLUMNS, read_raw_typed, read_source, read_staged
 from chanlens.sources.warehouse import Warehouse
@@ -87,37 +89,54 @@ def cac_mart(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _replace(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the new version of table ``name`` and read it back."""
-    return Warehouse(spark, new_run_folder(spark, "warehouse")).replace(df, name)
+def _warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    """The warehouse in ``folder``, or a new one for this run."""
+    return Warehouse(spark, folder or new_run_folder(spark, "warehouse"))
+
+
+def _gated_mart(spark: SparkSession, root: str, name: str, warehouse: str | None) -> DataFrame:
+    """Write one mart and publish it if the quality gate passes; its rows either way.
+
+    The cleaned tables are stored once, as both the mart and the gate read them.
+    """
+    wh = _warehouse(spark, warehouse)
+    tables = {table: stored(df, table) for table, df in cleaned(spark, root).items()}
+    path = wh.stage_table(pipeline.mart_tables(tables)[name], name)
+    try:
+        quality.gate(quality.run_checks(tables, quality.gate_checks()))
+    except quality.GateFailedError as failure:
+        log.warning("%s is not published: %s", name, failure)
+    else:
+        wh.commit({name: path})
+    return wh.staged(path)
 
 
 # -- load and clean --------------------------------------------------------------
-def load_staging(spark: SparkSession, root: str) -> DataFrame:
+def load_staging(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Stage the three sources as typed tables and report their row counts."""
     a, e, c = pipeline.read_raw(spark, root)
-    return pipeline.load_staging(spark, a, e, c, new_run_folder(spark, "warehouse"))
+    return pipeline.load_staging(spark, a, e, c, _warehouse(spark, warehouse).root)
 
 
-def clean_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+def clean_ad_spend(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write int_ad_spend: valid spend, one row per campaign and day."""
-    return _replace(spark, int_ad_spend(spark, root), "int_ad_spend")
+    return _warehouse(spark, warehouse).replace(int_ad_spend(spark, root), "int_ad_spend")
 
 
-def clean_web_events(spark: SparkSession, root: str) -> DataFrame:
+def clean_web_events(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write int_web_events: one row per event, unknown campaigns nulled.
 
     Logs the count of unattributed paid events of the written table.
     """
-    written = _replace(spark, int_web_events(spark, root), "int_web_events")
+    written = _warehouse(spark, warehouse).replace(int_web_events(spark, root), "int_web_events")
     n = cleaning.unattributed_paid_events(written, int_ad_spend(spark, root)).first()["n_unattributed"]
     log.info("int_web_events written; unattributed paid events: %d", n)
     return written
 
 
-def clean_crm_sales(spark: SparkSession, root: str) -> DataFrame:
+def clean_crm_sales(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write int_crm_sales: one row per deal, open deals flagged."""
-    return _replace(spark, int_crm_sales(spark, root), "int_crm_sales")
+    return _warehouse(spark, warehouse).replace(int_crm_sales(spark, root), "int_crm_sales")
 
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -150,19 +169,19 @@ def purchases_to_deals(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- marts -----------------------------------------------------------------------
-def mart_channel_performance_daily(spark: SparkSession, root: str) -> DataFrame:
+def mart_channel_performance_daily(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Daily spend, traffic, conversions, revenue and ROAS per channel."""
-    return daily_mart(spark, root)
+    return _gated_mart(spark, root, "mart_channel_performance_daily", warehouse)
 
 
-def mart_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+def mart_funnel_conversion(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Page view to signup to purchase conversion per channel."""
-    return funnel_mart(spark, root)
+    return _gated_mart(spark, root, "mart_funnel_conversion", warehouse)
 
 
-def mart_customer_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
+def mart_customer_acquisition_cost(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Spend, customers with closed deals, their value and CAC per channel."""
-    return cac_mart(spark, root)
+    return _gated_mart(spark, root, "mart_customer_acquisition_cost", warehouse)
 
 
 # -- reports ---------------------------------------------------------------------
@@ -266,10 +285,22 @@ def report_dq_before_after(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- the batch run -----------------------------------------------------------------
-def elt_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole batch into a fresh warehouse; the tables' row counts."""
+def elt_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Run the whole batch and publish its nine tables; their row counts."""
     a, e, c = pipeline.read_raw(spark, root)
-    return pipeline.elt_run(spark, a, e, c, new_run_folder(spark, "warehouse")).row_counts
+    return pipeline.elt_run(spark, a, e, c, _warehouse(spark, warehouse).root).row_counts
+
+
+def elt_run_from_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Run the whole batch from delivered CSV and JSON Lines files; the CAC mart.
+
+    Rejected lines go to a quarantine. A fatal gate check fails the run, and
+    the tables published before stay.
+    """
+    wh = _warehouse(spark, warehouse)
+    a, e, c = (_parse_and_keep(spark, root, source) for source in loads.ALL_SOURCES)
+    pipeline.elt_run(spark, a, e, c, wh.root)
+    return wh.read("mart_customer_acquisition_cost")
 
 
 def register_layers(spark: SparkSession, root: str) -> list[str]:
@@ -438,6 +469,21 @@ def spend_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- profiling -------------------------------------------------------------------------------
+def campaign_daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign days whose spend departs sharply from the prior two weeks."""
+    return campaigns.campaign_daily_anomalies(int_ad_spend(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Purchasing users graded by recency, frequency and revenue."""
+    return behaviour.customer_rfm_scores(marts.purchases_to_deals(int_web_events(spark, root)))
+
+
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Where visitors go from each page, and where they leave."""
+    return behaviour.page_flow(raw_web_events(spark, root))
+
+
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs and distinct values of every column of the raw tables."""
     names = ("ad_spend", "web_events", "crm_sales", "feed_lines")
@@ -563,31 +609,31 @@ def _initial_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {"ad_spend": int_ad_spend(spark, root), "events": int_web_events(spark, root), "deals": deals}
 
 
-def _delivery(spark: SparkSession, root: str, sources: tuple[str, ...]) -> Warehouse:
-    """Run a ledgered delivery load of the given sources into a fresh warehouse."""
-    wh = Warehouse(spark, new_run_folder(spark, "delivery"))
+def _delivery(spark: SparkSession, root: str, sources: tuple[str, ...], warehouse: str | None) -> Warehouse:
+    """Run a ledgered delivery load of the given sources."""
+    wh = _warehouse(spark, warehouse)
     loads.load_delivery(spark, wh, feed_lines(spark, root), _initial_tables(spark, root), sources=sources)
     return wh
 
 
-def ad_spend_delivery_merge(spark: SparkSession, root: str) -> DataFrame:
+def ad_spend_delivery_merge(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Cleaned ad spend with the delivered ad spend upserted by campaign and day."""
-    return _delivery(spark, root, ("ad_spend",)).read(loads.DeliveryTables().ad_spend)
+    return _delivery(spark, root, ("ad_spend",), warehouse).read(loads.DeliveryTables().ad_spend)
 
 
-def incremental_event_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_event_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Cleaned events with the delivered events appended once per event_id."""
-    return _delivery(spark, root, ("web_events",)).read(loads.DeliveryTables().events)
+    return _delivery(spark, root, ("web_events",), warehouse).read(loads.DeliveryTables().events)
 
 
-def crm_deal_upsert(spark: SparkSession, root: str) -> DataFrame:
+def crm_deal_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """One current version of every deal from the table and the delivery."""
-    return _delivery(spark, root, ("crm_sales",)).read(loads.DeliveryTables().deals)
+    return _delivery(spark, root, ("crm_sales",), warehouse).read(loads.DeliveryTables().deals)
 
 
-def load_feed_delivery(spark: SparkSession, root: str) -> DataFrame:
+def load_feed_delivery(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load every delivered file once and report each file's status."""
-    wh = Warehouse(spark, new_run_folder(spark, "delivery"))
+    wh = _warehouse(spark, warehouse)
     return loads.load_delivery(spark, wh, feed_lines(spark, root), _initial_tables(spark, root))
 
 
@@ -853,7 +899,7 @@ def sort_rows(spark: SparkSession, root: str) -> DataFrame:
     daily = daily_mart(spark, root)
     order = [F.asc_nulls_last("date"), F.asc_nulls_last("channel")]
     order += [F.asc_nulls_last(c) for c in daily.columns if c not in ("date", "channel")]
-    return daily.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return ranks.with_running_count(daily, order, "position")
 
 
 def fn_casts(spark: SparkSession, root: str) -> DataFrame:

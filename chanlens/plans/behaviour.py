@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanlens.functions.numeric import count_type, money_sum, ratio
-from chanlens.functions.timefn import hour_start, seconds_between, week_start
+from chanlens.functions.timefn import hour_start, micros_between, seconds_between, week_start
+from chanlens.operators.ranks import grade
+from chanlens.operators.sequence import with_previous
 from chanlens.operators.sessions import sessionize
 from chanlens.plans.cleaning import CLEANED_SQL
+from chanlens.session import stored
 from chanlens.sources.raw import PAID_CHANNELS
 
 #: log2 of the HLL sketch size (2^14 buckets: about 0.8% relative error once
@@ -402,6 +405,58 @@ def session_metrics_by_channel(sessions: DataFrame) -> DataFrame:
     )
 
 
+def page_flow(web_events: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """Moves between pages: where each page's visitors go next, NULL when they leave.
+
+    Every view counts as an exit from its page until a next view within the
+    pause turns it into a move, so one aggregate gives moves and exits. Users
+    are cut into hours, which keeps a very active one from filling a task.
+    """
+    views = (
+        web_events.where("event_type = 'page_view' AND event_id IS NOT NULL AND user_id IS NOT NULL")
+        .where("timestamp IS NOT NULL AND page_url IS NOT NULL")
+        .select("event_id", "user_id", "timestamp", landing_path("page_url").alias("path"))
+        .distinct()
+        .withColumn("_tie", F.struct("event_id", "path"))
+        .withColumn("_view", F.struct("timestamp", "path"))
+    )
+    ordered = with_previous(views, ["user_id"], "timestamp", "_tie", "_view", chunk_seconds=3600)
+    follows = micros_between(F.col("prev.timestamp"), F.col("timestamp")) <= pause_seconds * 1_000_000
+
+    def step(from_path: Column, to_path: Column, n: int) -> Column:
+        return F.struct(from_path.alias("from_path"), to_path.cast("string").alias("to_path"), F.lit(n).alias("n"))
+
+    view = F.array(step(F.col("path"), F.lit(None), 1))
+    move = F.array(step(F.col("prev.path"), F.col("path"), 1), step(F.col("prev.path"), F.lit(None), -1))
+    steps = ordered.select(F.inline(F.when(follows, F.concat(view, move)).otherwise(view)))
+    flows = steps.groupBy("from_path", "to_path").agg(F.sum("n").alias("transitions")).where("transitions > 0")
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_path"))
+    return flows.withColumn("share", share)
+
+
+def customer_rfm_scores(purchases: DataFrame) -> DataFrame:
+    """Grade users from 1 to 5 by last purchase, number of purchases and revenue.
+
+    ``purchases`` has one row per purchasing user, as ``marts.purchases_to_deals``
+    gives it.
+    """
+    users = stored(
+        purchases.select(
+            "user_id",
+            F.to_date("close_date").alias("last_purchase"),
+            "n_purchases",
+            F.col("deal_value").alias("revenue"),
+        ),
+        "purchasing_users",
+    )
+    return users.select(
+        "*",
+        grade(users, "last_purchase").alias("r_score"),
+        grade(users, "n_purchases").alias("f_score"),
+        grade(users, "revenue").alias("m_score"),
+    )
+
+
 # -- reference SQL ------------------------------------------------------------------------
 # DuckDB SQL stating what the behaviour jobs return, over the raw tables.
 _KNOWN = "int_web_events WHERE user_id IS NOT NULL AND timestamp IS NOT NULL"

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings the jobs are tuned for: adaptive execution re-plans
 #: joins and partition counts at run time, splits skewed join partitions,
@@ -73,3 +73,13 @@ def work_root(spark: SparkSession, required: bool = True) -> str | None:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
     return f"{work_root(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the work root and read it back.
+
+    What reads it twice computes it once, and a lost executor costs a re-read.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

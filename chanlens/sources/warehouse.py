@@ -81,6 +81,10 @@ class Warehouse:
         return self.read(name)
 
     # -- reading -----------------------------------------------------------
+    def staged(self, path: str) -> DataFrame:
+        """A version that this object wrote, published or not."""
+        return self._load(path, self._columns[path])
+
     def _catalog(self) -> dict[str, tuple[str, list[tuple[str, str]]]]:
         try:
             log = self.spark.read.schema(

@@ -43,6 +43,12 @@ def test_csv_line_with_a_very_long_quoted_field(spark):
         ('{"event_id": "E1", "user_id": "+5"}', False),
         ('{"event_id": "E1", "user_id": "-5"}', False),
         ("{'event_id': 'E1'}", False),
+        ('{"event_id": "E1"} {"event_id": "E2"}', False),
+        ('{"event_id": "E1"}, {"event_id": "E2"}', False),
+        ('{"event_id": "E1"} and more}', False),
+        ('{"event_id": "E1"}] and more}', False),
+        ('{"event_id": "E1", "revenue": "much"}', False),
+        (' {"event_id": "E1", "other": [1, {"a": 2}]} ', True),
     ],
 )
 def test_json_lines_are_strict(spark, line, loads_):
