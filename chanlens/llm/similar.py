@@ -190,7 +190,24 @@ def link_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The document with the least ``doc_id`` of each near-duplicate group, all columns kept."""
-    linked = link_similar(docs, words, threshold)
-    others = linked.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, all columns kept.
+
+    The row with the least ``doc_id`` stays, nulls last. Ids may be missing or
+    shared by different texts, so rows are linked by numbers of their own. Of
+    texts without words, only rows with equal id and text are one group.
+    """
+    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "similar")
+    linked = link_similar(numbered.select(F.col("_row").alias("doc_id"), "text"), words, threshold)
+    ids = numbered.select("_row", "doc_id", F.xxhash64("text").alias("hash"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash", "_row"))
+    kept = (
+        linked.withColumnRenamed("doc_id", "_row")
+        .join(ids, "_row")
+        .groupBy(
+            F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"),
+            F.when(F.col("n_shingles") == 0, F.struct("doc_id", "hash")).alias("wordless"),
+        )
+        .agg(first.alias("first"))
+        .select("first._row")
+    )
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)

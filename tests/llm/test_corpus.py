@@ -110,6 +110,17 @@ def test_near_duplicates(docs, rows, words, threshold, monkeypatch):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(least.values()))
 
 
+def test_one_row_stays_of_each_group(spark):
+    """Repeated rows, rows without an id, and ids that two texts share."""
+    rng = random.Random(3)
+    twice, unnamed, named, low, alone, near = (prose(rng, 80) for _ in range(6))
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (2, named), (None, named)]
+    rows += [(3, low), (7, low), (7, alone), (8, near), (None, near + " end"), (9, ""), (9, ""), (10, ""), (9, None)]
+    kept = similar.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    expected = [(1, twice), (None, unnamed), (2, named), (3, low), (7, alone), (8, near), (9, ""), (10, ""), (9, None)]
+    assert Counter(map(tuple, kept)) == Counter(expected)
+
+
 def test_mix_meets_its_targets(docs, rows):
     taken = mixing.mix_sources(docs).collect()
     sizes = {i: len(WORD.findall(t or "")) for i, t, *_ in rows}
