@@ -1,8 +1,8 @@
 """A linear-chain conditional random field over short token runs.
 
-Tags are 0 (outside), 1 (begin) and 2 (inside). Every run stands between tokens
-that are surely outside, so decoding runs one by one gives the same best path
-as decoding whole texts.
+Tags are 0 (outside), 1 (begin) and 2 (inside). In a long text nearly all tokens
+are outside whatever their neighbours are. Only the runs between them are
+decoded, which gives the same best path as decoding the whole text.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ class ChainField:
         groups: dict[int, list] = {}
         for x, tags in runs:
             groups.setdefault(len(tags), []).append((x, tags))
-        batches = [(np.stack([x for x, _ in g]), np.array([t for _, t in g])) for g in groups.values()]
+        batches = [(np.stack([x for x, _ in g]).astype(float), np.array([t for _, t in g])) for g in groups.values()]
         mean = [np.zeros_like(self.emit), np.zeros_like(self.move)]
         square = [np.zeros_like(self.emit), np.zeros_like(self.move)]
         for step in range(1, steps + 1):
@@ -89,6 +89,30 @@ class ChainField:
             tags.append(int(previous[tags[-1]]))
         return tags[::-1]
 
+    def tag(self, x: np.ndarray) -> np.ndarray:
+        """The best tags of a text of any length."""
+        tags = np.zeros(len(x), dtype=int)
+        open_ = np.concatenate(([False], ~self._surely_outside(x @ self.emit), [False]))
+        edges = np.flatnonzero(open_[1:] != open_[:-1])
+        for start, end in zip(edges[::2], edges[1::2]):
+            tags[start:end] = self.decode(x[start:end])
+        return tags
+
+    def _surely_outside(self, score: np.ndarray) -> np.ndarray:
+        """Tokens for which any path gains by taking all of their span as outside.
+
+        What a span adds at most is a sum over its tokens, so running maxima of
+        running sums give the best span around each token.
+        """
+        move = self.move
+        enter = (move[:, BEGIN] - move[:, OUTSIDE]).max()
+        stay = move[[BEGIN, INSIDE], INSIDE].max() - move[OUTSIDE, OUTSIDE]
+        leave = max(move[t, n] - move[OUTSIDE, n] for t in (BEGIN, INSIDE) for n in (OUTSIDE, BEGIN))
+        total = np.cumsum(score[:, INSIDE] - score[:, OUTSIDE] + stay)
+        begun = np.maximum.accumulate(score[:, BEGIN] - score[:, OUTSIDE] - total)
+        ended = np.maximum.accumulate(total[::-1])[::-1]
+        return enter + begun + ended + leave < -1e-6
+
 
 def _sum_exp(x: np.ndarray, axis: int) -> np.ndarray:
     top = x.max(axis=axis, keepdims=True)

@@ -239,6 +239,11 @@ def test_next_document_wraps_around(spark):
     assert {tuple(r) for r in pairs.collect()} == {(3, 2), (2, 1), (1, None), (None, 3)}
 
 
+@pytest.fixture(scope="module")
+def secret_field():
+    return secrets.train([])
+
+
 def test_secret_patterns_and_tagger():
     field = secrets.train([])
     key = "ghp_" + "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5P6q7R8"
@@ -250,6 +255,23 @@ def test_secret_patterns_and_tagger():
     assert secrets.redact("a SECRET b", [(2, 8, "hex"), (4, 6, "hex")]) == "a [SECRET] b"
 
 
+@pytest.mark.parametrize(
+    "text, secret",
+    [
+        ("use bearer QwErTyUiOpAsDfGhJkLz", "QwErTyUiOpAsDfGhJkLz"),
+        ("then set pwd: hunterhuntress and go on", "hunterhuntress"),
+        ("my key is 4F7Q 9ZK2 L0PX 77TB for the door", "4F7Q 9ZK2 L0PX 77TB"),
+        ("the secret = kJhGfDsAqW eRtYuIoPlK mNbVcXzAsD now", "kJhGfDsAqW eRtYuIoPlK mNbVcXzAsD"),
+        ("the password is required to continue with the service", None),
+    ],
+)
+def test_secrets_of_letters_and_of_several_tokens(secret_field, text, secret):
+    """The secrets are made up for the test."""
+    assert [(kind, text[a:b]) for a, b, kind in secrets.all_spans(text, secret_field)] == (
+        [("tagged", secret)] if secret else []
+    )
+
+
 def test_secret_report_covers_odd_texts(docs, rows):
     found = secrets.find_secrets(docs, secrets.train([])).select("doc_id", "secrets.*").collect()
     assert len(found) == len(rows)
@@ -298,6 +320,16 @@ def test_insults_are_learned_from_labels(spark):
     assert [lexicon.symbol(w) for w in ("zorkelka", "zorkelnew", "zorkel", "qwertz")] == ["insult", "insult", "other", "other"]
 
 
+def test_long_texts_are_tagged_by_the_best_path():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        field = crf.ChainField(4)
+        field.emit, field.move = rng.normal(size=(4, 3)), rng.normal(size=(3, 3))
+        field.emit[:, crf.OUTSIDE] += 1
+        x = rng.random(size=(60, 4)) * 2
+        assert field.tag(x).tolist() == field.decode(x)
+
+
 def test_toxicity_without_toxic_labels(spark, docs, labels):
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == docs.count()
