@@ -14,91 +14,58 @@ once to a block and not once to every link.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from .packing import RANKS, _encoding as byte_encoding
 from .store import saved
 from .streams import map_stream
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Links after which a block is closed; a longer text fills a block alone.
 BLOCK_LINKS = 1 << 20
 #: Bytes of text aligned in one numpy call.
 ALIGNED_BYTES = 1 << 20
-REMEMBERED = 400_000
-#: White space beside white space, where words can't be encoded one by one.
-MIXED_SPACE = re.compile(r"[\s\u180e\u200b\ufeff] | [\s\u180e\u200b\ufeff]")
+NO_IDS = np.zeros(0, dtype=np.uint32)
 
 
-class Words(dict):
-    """Ids, as unsigned 16-bit integers, of a space and the word behind it.
+class Tokenizers:
+    """The ids of a space and a text under both tokenizers, and the bytes that each id stands for."""
 
-    Neither tokenizer joins characters across a single space, so a text is
-    encoded word by word, and the first words that a process meets are
-    remembered. ``None`` marks words whose tokens don't spell them.
-    """
+    def __init__(self, ranks_path: str, pieces_path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.ranks, self.pieces = byte_encoding(ranks_path), SentencePieceProcessor(model_file=pieces_path)
+        self.spelled = (
+            [self.ranks.decode_single_token_bytes(i) for i in range(self.ranks.n_vocab)],
+            # U+2581 is a space, and <0xHH> a single byte.
+            [
+                bytes([int(self.pieces.id_to_piece(i)[3:5], 16)])
+                if self.pieces.is_byte(i)
+                else self.pieces.id_to_piece(i).replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
+                for i in range(self.pieces.get_piece_size())
+            ],
+        )
+        self.lengths = [np.array([len(token) for token in tokens]) for tokens in self.spelled]
+
+    def ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both tokenizers; none at all if one of them doesn't spell the text.
 
-    def __init__(self, encode: Callable[[str], list[int]], spelled: list[bytes]):
-        self.encode, self.spelled = encode, spelled
-        self.lengths = np.array([len(token) for token in spelled])
-
-    def __missing__(self, word: str) -> bytes | None:
-        ids = self.ids(word)
-        if len(word) < 64 and len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes | None:
-        ids = self.encode(text)
-        if b"".join([self.spelled[i] for i in ids]) != b" " + text.encode():
-            return None
-        return np.array(ids, dtype=np.uint16).tobytes()
-
-    def of(self, text: str) -> bytes | None:
-        """The ids of a space and ``text``."""
-        if not MIXED_SPACE.search(" " + text):
-            found = [self[word] for word in text.split(" ")]
-            if None not in found:
-                return b"".join(found)
-        return self.ids(text)
-
-
-@lru_cache(maxsize=2)
-def byte_words(path: str) -> Words:
-    """Byte-level tokens; each character of a vocabulary entry stands for one byte."""
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    visible = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
-    hidden = [b for b in range(256) if b not in visible]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    spelled = [
-        bytes(byte_of[c] for c in library.id_to_token(i)) for i in range(library.get_vocab_size(with_added_tokens=False))
-    ]
-    return Words(lambda text: library.encode(" " + text, add_special_tokens=False).ids, spelled)
-
-
-@lru_cache(maxsize=2)
-def piece_words(path: str) -> Words:
-    """Pieces in which U+2581 is a space; the library puts one before every text."""
-    from sentencepiece import SentencePieceProcessor
-
-    library = SentencePieceProcessor(model_file=path)
-    spelled = [
-        bytes([int(library.id_to_piece(i)[3:5], 16)])
-        if library.is_byte(i)
-        else library.id_to_piece(i).replace("▁", " ").encode()
-        for i in range(library.get_piece_size())
-    ]
-    space = [library.piece_to_id("▁")]
-    return Words(lambda text: library.encode(text, num_threads=1) if text else space, spelled)
+        The names of special tokens are plain text. The piece tokenizer puts the
+        space in front by itself.
+        """
+        if text:
+            pieces = self.pieces.encode(text, num_threads=1)
+            if b"".join(map(self.spelled[1].__getitem__, pieces)) == b" " + text.encode():
+                return self.ranks.encode_to_numpy(f" {text}", disallowed_special=()), np.array(pieces, dtype=np.uint32)
+        return NO_IDS, NO_IDS
+
+
+tokenizers_of = lru_cache(maxsize=1)(Tokenizers)
 
 
 class Alignment:
@@ -143,11 +110,11 @@ _WRITTEN = [f"{i}{mark}" for mark in ",|;" for i in range(1 << 16)]
 
 def _blocks(documents: Iterator[tuple], paths: tuple[str, str], block_links: int) -> Iterator[tuple]:
     """One row per block of documents; see ``aligned_blocks``."""
-    words = byte_words(paths[0]), piece_words(paths[1])
+    both = tokenizers_of(*paths)
     part = TaskContext.get().partitionId() if TaskContext.get() else 0
     block, rows, links, n_links = 0, [], [], 0
-    for batch in _batches(documents, words):
-        for row, codes in _aligned(batch, words):
+    for batch in _batches(documents, both):
+        for row, codes in _aligned(batch, both):
             rows.append(row)
             links.append(codes)
             n_links += len(codes)
@@ -158,12 +125,11 @@ def _blocks(documents: Iterator[tuple], paths: tuple[str, str], block_links: int
         yield _block((part << 32) + block, rows, links)
 
 
-def _batches(documents: Iterator[tuple], words: tuple[Words, Words]) -> Iterator[list[tuple]]:
+def _batches(documents: Iterator[tuple], both: Tokenizers) -> Iterator[list[tuple]]:
     """Documents with the ids of both tokenizers, about ``ALIGNED_BYTES`` of text at a time."""
     batch, size = [], 0
     for doc_id, text in documents:
-        ids = [w.of(text) for w in words] if text else [b"", b""]
-        batch.append((doc_id, *(ids if None not in ids else (b"", b""))))
+        batch.append((doc_id, *both.ids(text or "")))
         size += len(text or "")
         if size >= ALIGNED_BYTES:
             yield batch
@@ -172,10 +138,10 @@ def _batches(documents: Iterator[tuple], words: tuple[Words, Words]) -> Iterator
         yield batch
 
 
-def _aligned(batch: list[tuple], words: tuple[Words, Words]) -> Iterator[tuple[tuple, np.ndarray]]:
+def _aligned(batch: list[tuple], both: Tokenizers) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each document's id, counts and written groups, with the pair codes of its links."""
-    ids = [np.frombuffer(b"".join([row[side] for row in batch]), dtype=np.uint16).astype(np.int64) for side in (1, 2)]
-    found = Alignment(words[0].lengths[ids[0]], words[1].lengths[ids[1]])
+    ids = [np.concatenate([row[side] for row in batch]).astype(np.int64) for side in (1, 2)]
+    found = Alignment(*(lengths[of] for lengths, of in zip(both.lengths, ids)))
     places = found.in_groups()
     written = np.empty(len(ids[0]) + len(ids[1]), dtype=np.int64)
     written[places[0]] = ids[0] + (found.is_last.astype(np.int64) << 16)
@@ -185,7 +151,7 @@ def _aligned(batch: list[tuple], words: tuple[Words, Words]) -> Iterator[tuple[t
     links_until = np.concatenate(([0], np.cumsum(found.n_links)))
     a = b = 0
     for doc_id, first, second in batch:
-        n_a, n_b = len(first) // 2, len(second) // 2
+        n_a, n_b = len(first), len(second)
         text = "".join(map(_WRITTEN.__getitem__, written[a + b : a + b + n_a + n_b].tolist()))
         yield (
             (doc_id, n_a, n_b, int(groups_until[a + n_a] - groups_until[a]), text[:-1]),
@@ -196,10 +162,17 @@ def _aligned(batch: list[tuple], words: tuple[Words, Words]) -> Iterator[tuple[t
 
 def _block(block: int, rows: list[tuple], links: list[np.ndarray]) -> tuple:
     sizes = np.array([len(codes) for codes in links])
-    pairs, numbers = np.unique(np.concatenate(links), return_inverse=True)
-    in_document = np.unique(np.repeat(np.arange(len(links)), sizes) * max(len(pairs), 1) + numbers)
-    n_documents = np.bincount(in_document % max(len(pairs), 1), minlength=len(pairs))
-    return (block, *zip(*rows), sizes, numbers.astype(np.int32), pairs, n_documents)
+    codes = np.concatenate(links)
+    pairs = _distinct(codes)
+    numbers = np.searchsorted(pairs, codes)
+    in_documents = _distinct(np.repeat(np.arange(len(links)) * len(pairs), sizes) + numbers)
+    n_documents = np.bincount(in_documents % max(len(pairs), 1), minlength=len(pairs))
+    return (block, *zip(*rows), sizes, numbers.astype("<i4").tobytes(), pairs, n_documents)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
 BLOCK = {
@@ -210,7 +183,7 @@ BLOCK = {
     "n_groups": "array<bigint>",
     "groups": "array<string>",
     "n_links": "array<bigint>",
-    "links": "array<int>",
+    "links": "binary",
     "pairs": "array<bigint>",
     "pair_documents": "array<bigint>",
 }
@@ -223,10 +196,10 @@ def aligned_blocks(docs: DataFrame, first: str, second: str, block_links: int =
     item per document; ``groups`` is written as ``a1,a2|b1;a3|b2,b3``. ``pairs``
     has the block's distinct linked id pairs, the first id times 65,536 plus the
     second, ``pair_documents`` how many documents link them, and ``links`` the
-    place in ``pairs`` of every link, document by document.
+    place in ``pairs`` of every link, document by document, as 32-bit integers.
 
-    ``first`` and ``second`` are paths of a byte-level and a piece vocabulary on
-    every executor. Texts that are null, empty, or not spelled by their tokens
+    ``first`` and ``second`` are paths of byte-level ranks and of a piece vocabulary
+    on every executor. Texts that are null, empty, or not spelled by their tokens
     have no tokens. Texts are aligned whole at any length, repeated rows stay,
     other columns are not read, and an empty table gives no rows.
     """
@@ -265,7 +238,7 @@ def link_sums(blocks: DataFrame) -> DataFrame:
     def rows(found: Iterator[tuple]) -> Iterator[tuple]:
         for *columns, links, counts, is_best in found:
             sums = [
-                np.concatenate(([0], np.cumsum(np.array(values or [], dtype=np.int64)[np.array(links, dtype=np.int64)])))
+                np.concatenate(([0], np.cumsum(np.array(values or [], dtype=np.int64)[np.frombuffer(links, dtype="<i4")])))
                 for values in (is_best, counts)
             ]
             ends = np.cumsum(columns[-1])
@@ -283,7 +256,7 @@ def align_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = N
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    blocks = aligned_blocks(docs, os.path.join(folder, BYTE_VOCABULARY), os.path.join(folder, PIECE_VOCABULARY))
+    blocks = aligned_blocks(docs, os.path.join(folder, RANKS), os.path.join(folder, PIECE_VOCABULARY))
     digests = F.transform("groups", lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
     sums = link_sums(link_counts(saved(blocks.withColumn("groups", digests), "alignment")))
     return sums.withColumnRenamed("groups", "groups_sha256")

@@ -7,11 +7,12 @@ import os
 import random
 from array import array
 from collections import Counter
+from functools import lru_cache
 
 import pytest
 from tokenizers import Tokenizer
 
-from chanlens.llm import alignment, encoding
+from chanlens.llm import alignment, encoding, packing
 
 #: Made-up texts with special tokens, odd white space, other scripts and very long words.
 ODD_TEXTS = [
@@ -33,6 +34,9 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+PATHS = vocabulary(packing.RANKS), vocabulary(alignment.PIECE_VOCABULARY)
+
+
 def random_texts(n: int) -> list[str]:
     signs = [*"aabcdeéÉ'sStT  \t\n\x1c　́ .,!<|>0129中文字▁", "<|endoftext|>", "'ll", "<0x41>"]
     pick = random.Random(5)
@@ -83,19 +87,28 @@ def test_query_gives_digests(spark, data_root):
         assert row["decoded_sha256"] == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+@lru_cache
+def byte_library() -> Tokenizer:
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    return library
+
+
 def by_hand(text: str | None) -> tuple[int, int, int, str, list[tuple[int, int]]]:
     """Counts, written groups and links of one text, from the byte ranges of whole encodings."""
+    library = byte_library()
+    both = alignment.tokenizers_of(*PATHS)
+    encodings = (
+        library.encode(f" {text}", add_special_tokens=False).ids if text else [],
+        both.pieces.encode(text) if text else [],
+    )
     sides = []
-    for words in (
-        alignment.byte_words(vocabulary(alignment.BYTE_VOCABULARY)),
-        alignment.piece_words(vocabulary(alignment.PIECE_VOCABULARY)),
-    ):
-        ids = words.encode(text) if text else []
-        if b"".join(words.spelled[i] for i in ids) != (b" " + text.encode() if text else b""):
+    for ids, spelled in zip(encodings, both.spelled):
+        if b"".join(spelled[i] for i in ids) != (b" " + text.encode() if text else b""):
             return 0, 0, 0, "", []
         ends = [0]
         for i in ids:
-            ends.append(ends[-1] + len(words.spelled[i]))
+            ends.append(ends[-1] + len(spelled[i]))
         sides.append(list(zip(ends, ends[1:], ids)))
     cuts = sorted({0} | {end for _, end, _ in sides[0]} & {end for _, end, _ in sides[1]})
     groups = [
@@ -109,9 +122,8 @@ def by_hand(text: str | None) -> tuple[int, int, int, str, list[tuple[int, int]]
 @pytest.mark.parametrize("block_links", [50, 1 << 20])
 def test_alignment_equals_byte_ranges(documents, block_links):
     texts, table = documents
-    paths = vocabulary(alignment.BYTE_VOCABULARY), vocabulary(alignment.PIECE_VOCABULARY)
     # Blocks are read twice, so they are kept for this small table.
-    blocks = alignment.aligned_blocks(table, *paths, block_links).cache()
+    blocks = alignment.aligned_blocks(table, *PATHS, block_links).cache()
     found = {r["doc_id"]: r for r in alignment.link_sums(alignment.link_counts(blocks)).collect()}
     assert len(found) == len(texts)
     expected = [by_hand(text) for text in texts]
@@ -139,5 +151,4 @@ def test_alignment_query_keeps_every_document(spark, data_root):
 
 def test_aligning_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
-    paths = vocabulary(alignment.BYTE_VOCABULARY), vocabulary(alignment.PIECE_VOCABULARY)
-    assert alignment.link_sums(alignment.link_counts(alignment.aligned_blocks(empty, *paths))).count() == 0
+    assert alignment.link_sums(alignment.link_counts(alignment.aligned_blocks(empty, *PATHS))).count() == 0
