@@ -27,9 +27,9 @@ from .streams import map_stream
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Links after which a block is closed; a longer text fills a block alone.
-BLOCK_LINKS = 1 << 20
+BLOCK_LINKS = 1 << 18
 #: Bytes of text aligned in one numpy call.
-ALIGNED_BYTES = 1 << 20
+ALIGNED_BYTES = 1 << 19
 NO_IDS = np.zeros(0, dtype=np.uint32)
 
 
