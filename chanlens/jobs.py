@@ -31,6 +31,8 @@ from chanlens.plans import (
     pipeline,
     profiling,
     quality,
+    refresh,
+    repair,
     reports,
 )
 from chanlens.session import new_run_folder, stored
@@ -321,17 +323,19 @@ LEFT JOIN mart_funnel_conversion f ON f.channel = m.channel
 """
 
 
-#: Reference SQL for the default analyst query, over the raw tables.
-
-
-def warehouse_sql(spark: SparkSession, root: str, query: str | None = None) -> DataFrame:
+def warehouse_sql(
+    spark: SparkSession, root: str, query: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Answer ad hoc SQL over the staged, cleaned and mart tables by name.
 
-    The nine tables are registered as views over their lazy plans, so the
-    query is optimised together with the layers it reads. Published tables
-    of a warehouse folder can be queried the same way with ``Warehouse.sql``.
+    With a ``warehouse`` folder, these are the tables last published there.
+    Otherwise the nine tables are registered as views over their lazy plans, so
+    the query is optimised together with the layers it reads.
     """
-    register_layers(spark, root)
+    if warehouse:
+        Warehouse(spark, warehouse).register_views()
+    else:
+        register_layers(spark, root)
     return spark.sql(query or DEFAULT_ANALYST_SQL)
 
 
@@ -637,6 +641,42 @@ def load_feed_delivery(spark: SparkSession, root: str, warehouse: str | None = N
     return loads.load_delivery(spark, wh, feed_lines(spark, root), _initial_tables(spark, root))
 
 
+def _started(spark: SparkSession, root: str, warehouse: str | None) -> Warehouse:
+    """A warehouse that holds the cleaned tables and the daily mart."""
+    wh = _warehouse(spark, warehouse)
+    refresh.start(wh, int_ad_spend(spark, root), int_web_events(spark, root))
+    return wh
+
+
+def refresh_daily_mart(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The stored daily mart after the delivery; only days that the delivery changes are rewritten."""
+    return refresh.apply_delivery(_started(spark, root, warehouse), feed_lines(spark, root))
+
+
+def mart_restatements(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Figures of the stored daily mart that the latest delivery changed, old and new."""
+    wh = _started(spark, root, warehouse)
+    refresh.apply_delivery(wh, feed_lines(spark, root))
+    *_, before, after = [None, *wh.states(refresh.LATEST)]
+    return refresh.restatements(after if before is None else before, after)
+
+
+def crm_deal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each CRM deal with its period of validity."""
+    delivered = feeds.accepted(feeds.parse_source(feed_lines(spark, root), "crm_sales"))
+    return crm.deal_history(read_raw_typed(spark, root, "crm_sales"), delivered)
+
+
+def sales_book_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Open and closed deals and their value as known at the end of each day."""
+    return crm.sales_book_by_day(stored(crm_deal_history(spark, root), "deal_history"))
+
+
+def repair_event_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Channel and campaign of every event, recovered from misspelt tags and landing URLs."""
+    return repair.repair_attribution(read_raw_typed(spark, root, "web_events"), int_ad_spend(spark, root))
+
+
 # -- exports -------------------------------------------------------------------------------
 def export_ad_spend_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned ad spend as headered CSV and read it back by header name."""

@@ -108,6 +108,74 @@ def customer_lifetime_value(int_crm_sales: DataFrame, int_web_events: DataFrame)
     )
 
 
+# -- deal versions ------------------------------------------------------------
+DEAL_VALUES = ["user_id", "close_date", "deal_value", "sales_rep", "lead_source"]
+
+
+def deal_history(crm_sales: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Every version of each deal with its period of validity.
+
+    Rows without a deal or sync time are left out. Of several rows of one deal and
+    sync time, delivered rows win, the last of the last file first; among table rows
+    the first by value. A sync that changes no value gives no version. Periods start
+    at ``valid_from`` and end where the next version starts; the current version's
+    ``valid_to`` is NULL. A deal has a handful of versions, so windows per deal are
+    cheap.
+    """
+    rows = (
+        crm_sales.select("deal_id", "synced_at", *DEAL_VALUES)
+        .withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")})
+        .unionByName(delivery.select("deal_id", "synced_at", *DEAL_VALUES, "file_name", "line_no"))
+        .where("deal_id IS NOT NULL AND synced_at IS NOT NULL")
+    )
+    of_sync = Window.partitionBy("deal_id", "synced_at").orderBy(
+        F.desc_nulls_last("file_name"), F.desc_nulls_last("line_no"), *map(F.asc_nulls_last, DEAL_VALUES)
+    )
+    of_deal = Window.partitionBy("deal_id").orderBy("synced_at")
+    values = F.struct(*DEAL_VALUES)
+    versions = (
+        rows.withColumn("_n", F.row_number().over(of_sync))
+        .where("_n = 1")
+        .withColumn("_same", values.eqNullSafe(F.lag(values).over(of_deal)))
+        .where(~F.col("_same"))
+    )
+    return versions.select(
+        "deal_id",
+        F.row_number().over(of_deal).alias("version"),
+        *DEAL_VALUES,
+        F.col("synced_at").alias("valid_from"),
+        F.lead("synced_at").over(of_deal).alias("valid_to"),
+        F.lead("synced_at").over(of_deal).isNull().alias("is_current"),
+    )
+
+
+def sales_book_by_day(history: DataFrame) -> DataFrame:
+    """Open and closed deals and their value at the end of each day on which a version starts.
+
+    Of each deal only the last version of a day counts. Its difference to the one
+    before is summed per day, and the days, of which there are few, are added up.
+    """
+    day, of_deal = F.to_date("valid_from"), Window.partitionBy("deal_id").orderBy("version")
+    is_open, value = F.col("close_date").isNull(), F.coalesce(F.col("deal_value").cast(MONEY), F.lit(0).cast(MONEY))
+    measures = {
+        "open_deals": is_open.cast("long"),
+        "open_value": F.when(is_open, value).otherwise(0).cast(MONEY),
+        "closed_deals": (~is_open).cast("long"),
+        "closed_value": F.when(is_open, 0).otherwise(value).cast(MONEY),
+    }
+    last_of_day = history.where(F.col("valid_to").isNull() | (F.to_date("valid_to") != day)).select(
+        day.alias("day"), "deal_id", "version", *[c.alias(name) for name, c in measures.items()]
+    )
+    changes = last_of_day.select(
+        "day", *[(F.col(m) - F.coalesce(F.lag(m).over(of_deal), F.lit(0))).alias(m) for m in measures]
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_day = changes.groupBy("day").agg(*[F.sum(m).alias(m) for m in measures])
+    return per_day.select(
+        "day", *[F.sum(m).over(so_far).cast("double" if "value" in m else "long").alias(m) for m in measures]
+    )
+
+
 # -- reference SQL ------------------------------------------------------------------
 # DuckDB SQL stating what the CRM jobs return, over the raw tables.
 

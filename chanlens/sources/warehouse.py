@@ -10,8 +10,13 @@ nothing is appended twice.
 
 Layout under ``root``::
 
-    tables/<name>/v-<version>/   Parquet data of one version
-    _catalog/commit=<version>/   JSON rows (table_name, path, columns) of one commit
+    tables/<name>/v-<version>/           Parquet data of one version
+    tables/<name>/v-<version>/day=<day>/ the same, for tables kept by day
+    _catalog/commit=<version>/           JSON rows (table_name, path, columns) of one commit
+
+A published table may consist of several folders. So a load can add a folder to
+a table (``appended``) or replace the folders of some days (``staged_days``) and
+leave all other files alone.
 
 A table may be written partitioned by some of its columns (such as
 ``date``), so that readers filtering on them scan only the matching
@@ -34,6 +39,10 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def _columns_of(written: str | None) -> list[tuple[str, str]]:
+    return [tuple(c.split(" ", 1)) for c in (written or "").split(";") if c]
+
+
 class Warehouse:
     """Versioned tables under ``root`` with a commit log of publications."""
 
@@ -59,13 +68,36 @@ class Warehouse:
         self._columns[path] = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         return path
 
-    def commit(self, paths: dict[str, str]) -> str:
-        """Publish every ``name -> path`` together in one catalog commit."""
+    def appended(self, df: DataFrame, name: str, version: str | None = None) -> list[str]:
+        """Write ``df`` as a new folder of ``name``; the folders of the table with it, unpublished."""
+        path = self.stage_table(df, name, version)
+        return [*self.folders(name), path]
+
+    def staged_days(self, df: DataFrame, name: str, day: str, days: list) -> dict[str, str]:
+        """Write ``df`` with one folder per value of the column ``day``; each folder by its day, unpublished.
+
+        ``days`` are the values that ``df`` holds, ``None`` for rows without one. An
+        empty table is one empty folder.
+        """
+        path = f"{self.root}/tables/{name}/v-{new_version()}"
+        label = F.coalesce(F.col(day).cast("string"), F.lit("none"))
+        if days:
+            df.withColumn("day", label).repartition("day").write.partitionBy("day").parquet(path)
+        else:
+            df.write.parquet(f"{path}/day=none")
+        folders = {str(d or "none"): f"{path}/day={d or 'none'}" for d in days or [None]}
+        for folder in folders.values():
+            self._columns[folder] = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        return folders
+
+    def commit(self, paths: dict[str, str | list[str]]) -> str:
+        """Publish every table's folder, or list of folders, together in one catalog commit."""
         version = new_version()
-        rows = [
-            (name, path, ";".join(f"{c} {t}" for c, t in self._columns.get(path, [])))
-            for name, path in sorted(paths.items())
-        ]
+        rows = []
+        for name, path in sorted(paths.items()):
+            folders = [path] if isinstance(path, str) else path
+            columns = self._columns.get(folders[-1], [])
+            rows.append((name, ";".join(folders), ";".join(f"{c} {t}" for c, t in columns)))
         (
             self.spark.createDataFrame(rows, "table_name string, path string, columns string")
             .coalesce(1)
@@ -85,30 +117,42 @@ class Warehouse:
         """A version that this object wrote, published or not."""
         return self._load(path, self._columns[path])
 
-    def _catalog(self) -> dict[str, tuple[str, list[tuple[str, str]]]]:
+    def _log(self) -> DataFrame:
+        schema = "table_name string, path string, columns string, commit string"
         try:
-            log = self.spark.read.schema(
-                "table_name string, path string, columns string, commit string"
-            ).json(f"{self.root}/_catalog")
+            return self.spark.read.schema(schema).json(f"{self.root}/_catalog")
         except AnalysisException:
-            return {}
-        latest = log.groupBy("table_name").agg(
+            return self.spark.createDataFrame([], schema)
+
+    def _catalog(self) -> dict[str, tuple[str, list[tuple[str, str]]]]:
+        latest = self._log().groupBy("table_name").agg(
             F.max_by(F.struct("path", "columns"), "commit").alias("v")
         )
-        return {
-            r["table_name"]: (
-                r["v"]["path"],
-                [tuple(c.split(" ", 1)) for c in (r["v"]["columns"] or "").split(";") if c],
-            )
-            for r in latest.collect()
-        }
+        found = {r["table_name"]: (r["v"]["path"], _columns_of(r["v"]["columns"])) for r in latest.collect()}
+        for path, columns in found.values():
+            self._columns |= {folder: columns for folder in path.split(";") if folder not in self._columns}
+        return found
 
     def published(self) -> dict[str, str]:
-        """The newest published path of every table."""
+        """The newest published folder of every table, or its folders joined by semicolons."""
         return {name: path for name, (path, _) in self._catalog().items()}
 
+    def folders(self, name: str) -> list[str]:
+        """The folders of the published table; none before its first publication."""
+        return [folder for folder in self.published().get(name, "").split(";") if folder]
+
+    def states(self, name: str) -> list[DataFrame]:
+        """Every published state of a table that differs from the one before, oldest first."""
+        found: list[DataFrame] = []
+        before = None
+        for row in self._log().where(F.col("table_name") == name).orderBy("commit").collect():
+            if row["path"] != before:
+                before = row["path"]
+                found.append(self._load(before, _columns_of(row["columns"])))
+        return found
+
     def _load(self, path: str, columns: list[tuple[str, str]]) -> DataFrame:
-        df = self.spark.read.parquet(path)
+        df = self.spark.read.parquet(*path.split(";"))
         if not columns:
             return df
         return df.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in columns])

@@ -8,9 +8,9 @@ from chanlens import jobs
 from compare import data_dir
 
 JOBS = [
-    "mart_channel_performance_daily",
-    "mart_customer_acquisition_cost",
-    "mart_funnel_conversion",
+    "daily_mart",
+    "funnel_mart",
+    "cac_mart",
     "sessionize_web_events",
     "linear_attribution",
     "user_funnel_ordered",
@@ -32,7 +32,7 @@ def test_plan_has_no_python_or_cartesian(spark, data_root, name):
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
-    df = jobs.mart_funnel_conversion(spark, data_dir("sf0.001"))
+    df = jobs.funnel_mart(spark, data_dir("sf0.001"))
     plan = plan_text(df)
     assert "ReadSchema: struct<event_id:string" in plan
     assert "page_url" not in plan and "received_at" not in plan

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import pytest
 
 from chanlens.plans import quality
@@ -19,67 +17,50 @@ def ints(values, name="id"):
     return ([(v,) for v in values], f"{name} int")
 
 
-def test_uniqueness_fails_on_duplicate(spark):
-    r = run(spark, {"t": ints([5, 8, 5, 6, 9])}, Uniqueness("t", "id"))
-    assert (r["passed"], r["n_violations"], r["fatal"]) == (False, 1, True)
-    assert r["detail"] == "1 duplicate id value(s) out of 5 rows"
-
-
-def test_uniqueness_passes(spark):
-    r = run(spark, {"t": ints([4, 9])}, Uniqueness("t", "id"))
-    assert (r["passed"], r["n_violations"], r["detail"]) == (True, 0, "no duplicates")
-
-
-def test_uniqueness_counts_surplus_rows_and_nulls(spark):
-    r = run(spark, {"t": ints([1, 1, 1, None])}, Uniqueness("t", "id"))
-    assert r["n_violations"] == 3
-
-
-def test_uniqueness_composite_key_is_null_when_a_part_is_null(spark):
-    rows = [("A", "2026-01-01"), ("A", "2026-01-01"), (None, "2026-01-02"), ("B", None)]
-    df = spark.createDataFrame(rows, "campaign_id string, d string").selectExpr(
-        "campaign_id", "CAST(d AS DATE) AS date"
-    )
-    res = quality.run_checks({"t": df}, [Uniqueness("t", "campaign_id || date")]).first()
-    assert res["n_violations"] == 3
+def spend_days(*keys):
+    """Campaign days; the date is text, as keys are compared as text."""
+    return {"spend": (list(keys), "campaign_id string, date string")}
 
 
-def test_completeness_thresholds(spark):
-    t = {"t": ints([2, None, 7, 1, 6], "v")}
-    strict = run(spark, t, Completeness("t", "v", 0.0))
-    loose = run(spark, t, Completeness("t", "v", 0.5))
-    assert (strict["passed"], loose["passed"]) == (False, True)
-    assert strict["detail"] == "1/5 nulls (20.0%), threshold 0.0%"
-    edge = run(spark, t, Completeness("t", "v", 0.2))
-    assert (edge["passed"], edge["n_violations"]) == (True, 1)
+@pytest.mark.parametrize(
+    "keys, surplus",
+    [
+        ([("GO", "05"), ("GO", "06"), ("TI", "05")], 0),
+        ([("GO", "05"), ("GO", "05"), ("GO", "05"), ("TI", "05")], 2),
+        ([("GO", "05"), ("GO", None), (None, "05")], 2),
+        ([], 0),
+    ],
+)
+def test_campaign_days_are_unique(spark, keys, surplus):
+    found = run(spark, spend_days(*keys), Uniqueness("spend", "campaign_id || date"))
+    assert (found["n_violations"], found["passed"]) == (surplus, not surplus)
+    text = f"{surplus} duplicate campaign_id || date value(s) out of {len(keys)} rows" if surplus else "no duplicates"
+    assert found["detail"] == text
 
 
-def test_value_range_minimum(spark):
-    df = {"t": ([(Decimal("-0.5"),), (Decimal("12.5"),)], "spend decimal(10,2)")}
-    r = run(spark, df, ValueRange("t", "spend", min_value=0))
-    assert (r["passed"], r["n_violations"]) == (False, 1)
-    assert r["detail"] == "1 row(s) outside [0, None]"
+@pytest.mark.parametrize("nulls, rows, passed", [(1, 50, True), (2, 50, False), (0, 50, True), (50, 50, False), (0, 0, True)])
+def test_two_percent_of_clicks_may_be_missing(spark, nulls, rows, passed):
+    clicks = ints([None] * nulls + [3] * (rows - nulls), "clicks")
+    found = run(spark, {"spend": clicks}, Completeness("spend", "clicks", 0.02))
+    assert (found["n_violations"], found["passed"]) == (nulls, passed)
+    assert found["detail"] == f"{nulls}/{rows} nulls ({nulls / max(rows, 1):.1%}), threshold 2.0%"
 
 
-def test_value_range_bounds_are_inclusive_and_null_never_violates(spark):
-    r = run(spark, {"t": ints([0, 10, None], "v")}, ValueRange("t", "v", 0, 10))
-    assert r["passed"]
+def test_only_values_beyond_the_limits_violate(spark):
+    spend = ([(v,) for v in (-0.01, 0.0, None, 7.5, 9.0, 9.01)], "amount double")
+    below = run(spark, {"spend": spend}, ValueRange("spend", "amount", 0))
+    assert (below["n_violations"], below["detail"]) == (1, "1 row(s) outside [0, None]")
+    assert run(spark, {"spend": spend}, ValueRange("spend", "amount", 0, 9))["n_violations"] == 2
 
 
-def test_referential_integrity_counts_orphans(spark):
+def test_each_event_of_an_unknown_campaign_counts(spark):
     tables = {
-        "parent": ([("K",), ("L",), ("M",)], "id string"),
-        "child": ([("Z",), (None,), ("L",), ("L",)], "parent_id string"),
+        "spend": ([("GO-1",), ("GO-1",), ("TI-1",)], "campaign_id string"),
+        "events": ([("GO-1",), ("GO-9",), ("go-1",), ("GO-9",), (None,)], "campaign string"),
     }
-    r = run(spark, tables, ReferentialIntegrity("child", "parent_id", "parent", "id"))
-    assert (r["passed"], r["n_violations"]) == (False, 1)
-    assert r["detail"] == "1 orphan reference(s) with no matching parent.id"
-    assert r["table_name"] == "child"
-
-
-def test_referential_integrity_passes(spark):
-    tables = {"parent": ([("A",), ("B",)], "id string"), "child": ([("A",), ("B",)], "parent_id string")}
-    assert run(spark, tables, ReferentialIntegrity("child", "parent_id", "parent", "id"))["passed"]
+    found = run(spark, tables, ReferentialIntegrity("events", "campaign", "spend", "campaign_id"))
+    assert (found["table_name"], found["n_violations"], found["passed"]) == ("events", 3, False)
+    assert found["detail"] == "3 orphan reference(s) with no matching spend.campaign_id"
 
 
 @pytest.mark.parametrize(
