@@ -20,6 +20,8 @@ from .words import word_count
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
+#: Columns whose hash orders the documents of one size.
+ORDERED_BY = ("doc_id", "source", "text")
 #: Evenly spaced offsets tried per source, from a random first one.
 OFFSETS = 16
 
@@ -64,22 +66,25 @@ def mix_sources(
     weights: Sequence[float] = WEIGHTS,
     most_copies: float = MOST_COPIES,
     seed: int = 17,
+    told_apart_by: Sequence[str] = ORDERED_BY,
 ) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken`` and ``mark`` per document.
 
     ``size`` counts words (null or empty text: 0, taken 0 words). Documents
     are ordered by size inside their source, so that each size is sampled at
     the same rate. One very long document can still move a small source's
-    total, so of 16 offsets the one that comes nearest to the target is used. Repeated rows each count; an empty table gives no rows;
-    other columns of ``docs`` are not read. The same table and seed give the
-    same mix.
+    total, so of 16 offsets the one that comes nearest to the target is used.
+    Repeated rows each count; an empty table gives no rows. ``mark`` tells rows
+    apart that differ in ``told_apart_by``; other columns of ``docs`` are not
+    read. The same table and seed give the same mix.
     """
     sized = saved(
         docs.select(
             "doc_id",
             "source",
             word_count(F.col("text")).alias("size"),
-            _mark(seed).alias("mark"),
+            _mark(seed, ORDERED_BY).alias("order"),
+            _mark(seed, told_apart_by).alias("mark"),
         ),
         "mixing",
     )
@@ -90,11 +95,11 @@ def mix_sources(
     numbered = number_rows(
         sized,
         ["source"],
-        F.col("mark"),
+        F.col("order"),
         rows,
         "place",
         band=F.floor(8 * F.log2(F.col("size") + 1.0)),
-        within=[F.col("size")],
+        within=[F.col("size"), F.col("order"), F.col("mark")],
     )
     placed = saved(
         numbered.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of"),
@@ -116,9 +121,9 @@ def mix_sources(
     )
 
 
-def _mark(seed: int) -> Column:
-    """Tells documents apart and gives them their order."""
-    return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+def _mark(seed: int, columns: Sequence[str]) -> Column:
+    """A hash that orders documents, or tells them apart."""
+    return F.xxhash64(F.lit(seed), *[F.col(f"`{column}`") for column in columns])
 
 
 def _copies(offset: Column) -> Column:
@@ -134,13 +139,14 @@ def mix_sources_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The documents themselves, each as many times as the mix takes it."""
-    taken = mix_sources(docs, seed=seed).groupBy("mark").agg(F.sum("copies").cast("int").alias("_times"))
-    # Rows equal in id, source and text have their copies in one sum.
-    once = docs.withColumn("mark_", _mark(seed)).join(
+    taken = mix_sources(docs, seed=seed, told_apart_by=docs.columns).groupBy("mark")
+    taken = taken.agg(F.sum("copies").cast("int").alias("_times"))
+    # Rows equal in all columns have their copies in one sum.
+    once = docs.withColumn("mark_", _mark(seed, docs.columns)).join(
         taken.filter("_times > 0").withColumnRenamed("mark", "mark_"), "mark_"
     )
     return (
-        once.dropDuplicates(["mark_"])
+        once.dropDuplicates(["mark_", "doc_id"])
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
         .select(docs.columns)
     )

@@ -357,3 +357,11 @@ def test_empty_tables(spark, docs, labels):
     assert secrets.without_secrets(none).count() == 0
     assert toxicity.without_toxic(none, labels).count() == 0
     assert fingerprints.with_next(none.select("doc_id", "text"), 0)[0].count() == 0
+
+
+def test_mix_keeps_rows_that_differ_in_another_column(spark):
+    """Three copies of one source and text, told apart only by a column that the mix doesn't need."""
+    rows = [(1, "a b c", note, "web") for note in ("x", "y", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, note string, source string")
+    mixed = mixing.mixed(docs)
+    assert sorted(str(r["note"]) for r in mixed.collect()) == ["None", "x", "y"]
