@@ -25,6 +25,7 @@ from chanlens.plans import (
     campaigns,
     cleaning,
     crm,
+    erasure,
     loads,
     marts,
     models,
@@ -677,6 +678,18 @@ def repair_event_attribution(spark: SparkSession, root: str) -> DataFrame:
     return repair.repair_attribution(read_raw_typed(spark, root, "web_events"), int_ad_spend(spark, root))
 
 
+def erase_user_data(
+    spark: SparkSession, root: str, user_ids: tuple[int, ...] = (7,), warehouse: str | None = None
+) -> DataFrame:
+    """Erase users from the stored staged and cleaned tables, and count what remains."""
+    wh = _warehouse(spark, warehouse)
+    spend = int_ad_spend(spark, root)
+    if not set(erasure.TABLES) <= wh.published().keys():
+        layers = {**staged(spark, root), **cleaned(spark, root)}
+        wh.commit({name: wh.stage_table(layers[name], name) for name in erasure.TABLES})
+    return erasure.erase_users(wh, spend, user_ids)
+
+
 # -- exports -------------------------------------------------------------------------------
 def export_ad_spend_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned ad spend as headered CSV and read it back by header name."""

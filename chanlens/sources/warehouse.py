@@ -50,6 +50,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._columns: dict[str, list[tuple[str, str]]] = {}
+        self._written: set[str] = set()
 
     # -- writing -----------------------------------------------------------
     def stage_table(
@@ -61,6 +62,7 @@ class Warehouse:
     ) -> str:
         """Write ``df`` as a new, unpublished version of ``name``; return its path."""
         path = f"{self.root}/tables/{name}/v-{version or new_version()}"
+        self._written.add(path)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -112,6 +114,26 @@ class Warehouse:
         self.commit({name: path})
         return self.read(name)
 
+    def drop_old_states(self, name: str) -> list[str]:
+        """Remove the folders of ``name`` that this object wrote and that are no longer published.
+
+        Returns those written by others, which are left to the warehouse's owner.
+        """
+        current = self.folders(name)
+        listed = self._log().where(F.col("table_name") == name).select(F.explode(F.split("path", ";"))).distinct()
+        old = {row[0] for row in listed.collect()} | {p for p in self._written if f"/tables/{name}/" in p}
+        old -= set(current)
+        for folder in sorted(old & self._written):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(folder)
+            old.remove(folder)
+        return sorted(folder for folder in old if self._exists(folder))
+
+    def _exists(self, folder: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     # -- reading -----------------------------------------------------------
     def staged(self, path: str) -> DataFrame:
         """A version that this object wrote, published or not."""
