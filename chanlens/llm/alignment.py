@@ -27,7 +27,7 @@ from .streams import map_stream
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Links after which a block is closed; a longer text fills a block alone.
-BLOCK_LINKS = 1 << 18
+BLOCK_LINKS = 1 << 17
 #: Bytes of text aligned in one numpy call.
 ALIGNED_BYTES = 1 << 19
 NO_IDS = np.zeros(0, dtype=np.uint32)
@@ -167,7 +167,12 @@ def _block(block: int, rows: list[tuple], links: list[np.ndarray]) -> tuple:
     numbers = np.searchsorted(pairs, codes)
     in_documents = _distinct(np.repeat(np.arange(len(links)) * len(pairs), sizes) + numbers)
     n_documents = np.bincount(in_documents % max(len(pairs), 1), minlength=len(pairs))
-    return (block, *zip(*rows), sizes, numbers.astype("<i4").tobytes(), pairs, n_documents)
+    return (block, *zip(*rows), sizes, numbers.astype(_place_type(len(pairs))).tobytes(), pairs, n_documents)
+
+
+def _place_type(n_pairs: int) -> str:
+    """The integers that hold places in a list of pairs; two bytes do for nearly all blocks."""
+    return "<u2" if n_pairs <= 1 << 16 else "<u4"
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -196,7 +201,8 @@ def aligned_blocks(docs: DataFrame, first: str, second: str, block_links: int =
     item per document; ``groups`` is written as ``a1,a2|b1;a3|b2,b3``. ``pairs``
     has the block's distinct linked id pairs, the first id times 65,536 plus the
     second, ``pair_documents`` how many documents link them, and ``links`` the
-    place in ``pairs`` of every link, document by document, as 32-bit integers.
+    place in ``pairs`` of every link, document by document, as unsigned integers of 16 bits, or of 32 beside more than
+    65,536 pairs.
 
     ``first`` and ``second`` are paths of byte-level ranks and of a piece vocabulary
     on every executor. Texts that are null, empty, or not spelled by their tokens
@@ -237,8 +243,9 @@ def link_sums(blocks: DataFrame) -> DataFrame:
 
     def rows(found: Iterator[tuple]) -> Iterator[tuple]:
         for *columns, links, counts, is_best in found:
+            places = np.frombuffer(links, dtype=_place_type(len(counts or [])))
             sums = [
-                np.concatenate(([0], np.cumsum(np.array(values or [], dtype=np.int64)[np.frombuffer(links, dtype="<i4")])))
+                np.concatenate(([0], np.cumsum(np.array(values or [], dtype=np.int64)[places])))
                 for values in (is_best, counts)
             ]
             ends = np.cumsum(columns[-1])
