@@ -270,8 +270,10 @@ def with_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     in one pass, without a shuffle or a table in between.
     """
     labelled = sampled(labels)
-    lexicon = learn_insults(docs, labelled)
-    weights = learn_weights(docs, labelled, lexicon)
+    # Other columns of the documents may be named like the label.
+    texts = docs.select("doc_id", "text")
+    lexicon = learn_insults(texts, labelled)
+    weights = learn_weights(texts, labelled, lexicon)
     return docs.withColumn("_signs", signs("text", lexicon)).withColumn("_score", score(F.col("_signs"), weights)).drop("_signs")
 
 

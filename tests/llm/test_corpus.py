@@ -335,6 +335,12 @@ def test_toxicity_without_toxic_labels(spark, docs, labels):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_documents_may_have_a_column_named_like_the_label(spark, docs, labels):
+    named = docs.withColumn("toxic", F.lit("mine"))
+    kept = toxicity.without_toxic(named, labels)
+    assert kept.columns == named.columns and kept.filter("toxic = 'mine'").count() == kept.count() > 0
+
+
 def test_held_out_accuracy(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{root}/labels.parquet")
