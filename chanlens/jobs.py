@@ -560,16 +560,7 @@ def cac_last_touch(spark: SparkSession, root: str) -> DataFrame:
 
 def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Attributed value per channel under five models, with the spread."""
-    deals, events = int_crm_sales(spark, root), int_web_events(spark, root)
-    return attribution.compare_models(
-        {
-            "first_touch": attribution.first_touch(deals, events),
-            "last_touch": attribution.last_touch(deals, events),
-            "linear": attribution.linear(deals, events),
-            "time_decay": attribution.time_decay(deals, events),
-            "position_based": attribution.position_based(deals, events),
-        }
-    )
+    return attribution.compare_models(int_crm_sales(spark, root), int_web_events(spark, root))
 
 
 # -- raw feeds, loads and merges ------------------------------------------------------------

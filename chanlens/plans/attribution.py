@@ -73,106 +73,89 @@ def _touch_key() -> Column:
     )
 
 
-def _untouched(conv: DataFrame, touched: DataFrame) -> DataFrame:
-    """Deals without any touch, as credit rows for the NULL channel."""
-    return conv.join(touched.select("deal_id").distinct(), "deal_id", "left_anti").select(
-        F.lit(None).cast("string").alias("channel"),
-        F.lit(1.0).alias("share"),
-        "deal_value",
+def deal_credits(
+    int_crm_sales: DataFrame, int_web_events: DataFrame, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """One row per conversion and channel that touched it, with its share under each model.
+
+    Events are joined to deals once and at once reduced to a row per deal and
+    channel. A deal's totals are windows over its few channels. A deal without
+    touches has one row with channel NULL, which gets the whole deal from every
+    model but ``shapley``. Columns that a caller doesn't use are not computed.
+    """
+    age_days = seconds_between("timestamp", "close_date") / 86400.0
+    per_channel = (
+        touches(int_crm_sales, int_web_events)
+        .groupBy(F.col("deal_id").alias("_deal"), "channel")
+        .agg(
+            F.count(F.lit(1)).alias("k"),
+            F.sum(F.pow(F.lit(2.0), -age_days / half_life_days)).alias("decayed"),
+            F.min(_touch_key()).alias("earliest"),
+            F.max(_touch_key()).alias("latest"),
+        )
     )
+    deal = Window.partitionBy("_deal")
+    n = F.sum("k").over(deal)
+    is_first = (F.col("channel") == F.min("earliest").over(deal)["c"]).cast("double")
+    is_last = (F.col("channel") == F.max("latest").over(deal)["c"]).cast("double")
+    shares = {
+        "first_touch": is_first,
+        "last_touch": is_last,
+        "linear": F.col("k") / n,
+        "time_decay": F.col("decayed") / F.sum("decayed").over(deal),
+        "position_based": F.when(n == 1, F.lit(1.0))
+        .when(n == 2, F.col("k") * 0.5)
+        .otherwise(0.4 * is_first + 0.4 * is_last + 0.2 * (F.col("k") - is_first - is_last) / (n - 2)),
+        "shapley": 1.0 / F.count(F.lit(1)).over(deal),
+    }
+    shared = per_channel.select("_deal", "channel", *[share.alias(name) for name, share in shares.items()])
+    conv = conversions(int_crm_sales)
+    joined = conv.join(shared, F.col("deal_id").eqNullSafe(F.col("_deal")), "left")
+    whole = [F.coalesce(name, F.lit(1.0)).alias(name) for name in shares if name != "shapley"]
+    return joined.select(*conv.columns, "channel", *whole, "shapley")
 
 
-def _credit(shares: DataFrame) -> DataFrame:
-    """Sum (channel, share, deal_value) rows into the model's output."""
-    value = F.col("share") * F.col("deal_value")
-    return shares.groupBy("channel").agg(
-        F.sum("share").cast("double").alias("conversions"),
-        F.coalesce(F.sum(value), F.lit(0.0)).cast("double").alias("attributed_value"),
-    )
+def _value(model: str) -> Column:
+    """Deal value that a model gives; exact to 6 decimals where deals go whole to one channel."""
+    if model in ("first_touch", "last_touch"):
+        return money_sum(F.when(F.col(model) > 0, F.col("deal_value")))
+    return F.coalesce(F.sum(F.col(model) * F.col("deal_value")), F.lit(0.0)).cast("double")
 
 
-def _single_touch(int_crm_sales: DataFrame, int_web_events: DataFrame, pick) -> DataFrame:
-    conv = conversions(int_crm_sales)
-    t = touches(int_crm_sales, int_web_events)
-    per_deal = t.groupBy("deal_id").agg(pick(_touch_key()).alias("k"), F.first("deal_value").alias("deal_value"))
-    credited = per_deal.select(F.col("k.c").alias("channel"), F.lit(1.0).alias("share"), "deal_value")
-    shares = credited.unionByName(_untouched(conv, t))
-    # Whole-deal credit: value sums are exact to 6 decimals.
-    return shares.groupBy("channel").agg(
-        F.count(F.lit(1)).cast("double").alias("conversions"),
-        money_sum("deal_value").alias("attributed_value"),
+def _credit(credits: DataFrame, model: str) -> DataFrame:
+    """Conversions and value per channel under one model."""
+    return (
+        credits.where(F.col(model) > 0)
+        .groupBy("channel")
+        .agg(F.sum(model).cast("double").alias("conversions"), _value(model).alias("attributed_value"))
     )
 
 
 def first_touch(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
     """The first touch in the window gets the whole deal."""
-    return _single_touch(int_crm_sales, int_web_events, F.min)
+    return _credit(deal_credits(int_crm_sales, int_web_events), "first_touch")
 
 
 def last_touch(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
     """The last touch before closing gets the whole deal."""
-    return _single_touch(int_crm_sales, int_web_events, F.max)
-
-
-def last_touch_deals(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
-    """Each conversion with the channel of its last touch (NULL if none)."""
-    conv = conversions(int_crm_sales)
-    t = touches(int_crm_sales, int_web_events)
-    per_deal = t.groupBy("deal_id").agg(F.max(_touch_key())["c"].alias("channel"))
-    return conv.join(per_deal, "deal_id", "left")
-
-
-def _fractional(int_crm_sales, int_web_events, weight: Column | None, position: bool) -> DataFrame:
-    conv = conversions(int_crm_sales)
-    t = touches(int_crm_sales, int_web_events)
-    w = weight if weight is not None else F.lit(1.0)
-    t = t.withColumn("_w", w)
-    per_deal = t.groupBy("deal_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("_w").alias("wsum"),
-        F.min(_touch_key())["c"].alias("first_c"),
-        F.max(_touch_key())["c"].alias("last_c"),
-        F.first("deal_value").alias("deal_value"),
-    )
-    per_channel = t.groupBy("deal_id", "channel").agg(
-        F.count(F.lit(1)).alias("k"), F.sum("_w").alias("wk")
-    )
-    j = per_channel.join(per_deal, "deal_id")
-    if position:
-        is_first = (F.col("channel") == F.col("first_c")).cast("double")
-        is_last = (F.col("channel") == F.col("last_c")).cast("double")
-        share = (
-            F.when(F.col("n") == 1, F.lit(1.0))
-            .when(F.col("n") == 2, F.col("k") * 0.5)
-            .otherwise(
-                0.4 * is_first
-                + 0.4 * is_last
-                + 0.2 * (F.col("k") - is_first - is_last) / (F.col("n") - 2)
-            )
-        )
-    else:
-        share = F.col("wk") / F.col("wsum")
-    shares = j.select("channel", share.alias("share"), "deal_value").unionByName(_untouched(conv, t))
-    return _credit(shares)
+    return _credit(deal_credits(int_crm_sales, int_web_events), "last_touch")
 
 
 def linear(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
     """Each of a deal's n touches gets 1/n of it."""
-    return _fractional(int_crm_sales, int_web_events, None, position=False)
+    return _credit(deal_credits(int_crm_sales, int_web_events), "linear")
 
 
 def time_decay(
     int_crm_sales: DataFrame, int_web_events: DataFrame, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Touches weighted by 2^(-age in days / half-life), normalised per deal."""
-    age_days = seconds_between("timestamp", "close_date") / 86400.0
-    weight = F.pow(F.lit(2.0), -age_days / half_life_days)
-    return _fractional(int_crm_sales, int_web_events, weight, position=False)
+    return _credit(deal_credits(int_crm_sales, int_web_events, half_life_days), "time_decay")
 
 
 def position_based(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
     """40% to the first touch, 40% to the last, 20% shared by the middle."""
-    return _fractional(int_crm_sales, int_web_events, None, position=True)
+    return _credit(deal_credits(int_crm_sales, int_web_events), "position_based")
 
 
 def shapley(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
@@ -182,11 +165,7 @@ def shapley(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
     splits it equally among its distinct channels. Deals without touches
     are left out.
     """
-    t = touches(int_crm_sales, int_web_events)
-    pairs = t.select("deal_id", "channel", "deal_value").distinct()
-    sizes = pairs.groupBy("deal_id").agg(F.count(F.lit(1)).alias("k"))
-    shares = pairs.join(sizes, "deal_id").select("channel", (1.0 / F.col("k")).alias("share"), "deal_value")
-    return _credit(shares)
+    return _credit(deal_credits(int_crm_sales, int_web_events), "shapley")
 
 
 def channel_paths(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
@@ -209,7 +188,8 @@ def channel_paths(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFr
 def cac_last_touch(int_ad_spend: DataFrame, int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
     """CAC per channel with spend, each buyer counted once by last touch."""
     spend = int_ad_spend.groupBy("channel").agg(exact_sum("spend").alias("total_spend"))
-    credited = last_touch_deals(int_crm_sales, int_web_events).where(F.col("channel").isNotNull())
+    credits = deal_credits(int_crm_sales, int_web_events)
+    credited = credits.where(F.col("channel").isNotNull() & (F.col("last_touch") > 0))
     customers = credited.groupBy("channel").agg(
         F.count_distinct("user_id").cast("long").alias("new_customers"),
         money_sum("deal_value").alias("total_revenue"),
@@ -225,20 +205,11 @@ def cac_last_touch(int_ad_spend: DataFrame, int_crm_sales: DataFrame, int_web_ev
     )
 
 
-def compare_models(models: dict[str, DataFrame]) -> DataFrame:
-    """Attributed value per channel side by side, with the spread between models."""
-    parts = [m.select("channel", F.lit(name).alias("model"), "attributed_value") for name, m in models.items()]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    wide = stacked.groupBy("channel").agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col("model") == name, F.col("attributed_value"))), F.lit(0.0)).alias(name)
-            for name in models
-        ]
-    )
-    cols = [F.col(name) for name in models]
-    return wide.withColumn("spread", F.greatest(*cols) - F.least(*cols))
+def compare_models(int_crm_sales: DataFrame, int_web_events: DataFrame) -> DataFrame:
+    """Attributed value per channel under five models side by side, with the spread between them."""
+    models = ("first_touch", "last_touch", "linear", "time_decay", "position_based")
+    wide = deal_credits(int_crm_sales, int_web_events).groupBy("channel").agg(*[_value(m).alias(m) for m in models])
+    return wide.withColumn("spread", F.greatest(*models) - F.least(*models))
 
 
 # -- Markov chain ----------------------------------------------------------------------------

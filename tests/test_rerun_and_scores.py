@@ -56,12 +56,30 @@ def test_batch_from_files_publishes_all_tables(spark, small):
     assert sorted(jobs.elt_run_from_files(spark, small, folder).collect()) == first
 
 
-def test_csv_files_with_another_header_fail(spark):
+def test_csv_files_bind_by_their_own_header(spark):
+    path = f"{new_run_folder(spark, 'csv')}/odd name+%41"
+    write = {"header": True, "quote": '"', "escape": '"'}
+    spark.createDataFrame([("1", "2")], "a string, b string").write.options(**write).csv(path)
+    other = spark.createDataFrame([("x", "4", "3"), ("y", "two\nlines", "5")], "more string, b string, a string")
+    other.coalesce(1).write.mode("append").options(**write).csv(path)
+    found = loads.read_csv_by_header(spark, path, [("a", "int"), ("b", "string")])
+    assert sorted(map(tuple, found.collect())) == [(1, "2"), (3, "4"), (5, "two\nlines")]
+    with pytest.raises(Exception, match="more"):
+        loads.read_csv_by_header(spark, path, [("more", "string")]).collect()
+
+
+def test_long_csv_files_are_split(spark):
     path = new_run_folder(spark, "csv")
-    spark.createDataFrame([("1", "2")], "a string, b string").write.option("header", True).csv(path)
-    spark.createDataFrame([("2", "1")], "b string, a string").write.mode("append").option("header", True).csv(path)
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        loads.read_csv_by_header(spark, path, [("a", "string"), ("b", "string")]).collect()
+    rows = spark.range(20_000).selectExpr("id", "repeat('x', 20) AS text")
+    loads.write_csv(rows.coalesce(1), path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        found = loads.read_csv_by_header(spark, path, [("id", "bigint"), ("text", "string")])
+        assert found.rdd.getNumPartitions() > 2
+        assert found.selectExpr("count(*)", "sum(id)", "min(text)").first() == (20_000, 199_990_000, "x" * 20)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_running_count_over_ranges(spark):

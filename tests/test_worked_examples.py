@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from chanlens.plans import campaigns, crm, loads, models
+from chanlens.plans import attribution, campaigns, crm, loads, models
 from chanlens.session import new_run_folder
 from chanlens.sources import feeds
 
@@ -89,3 +89,27 @@ def test_funnel_by_campaign(spark):
     (row,) = campaigns.funnel_by_campaign(events).collect()
     assert (row["n_users"], row["page_views"], row["signups"], row["purchases"]) == (3, 4, 2, 1)
     assert (row["page_view_to_signup_rate"], row["signup_to_purchase_rate"]) == (0.5, 0.5)
+
+
+def test_models_compared_over_one_join_with_events(spark):
+    """One deal of 100 with touches a, b, b, c; one of 30 without a touch."""
+    close = dt.datetime(2026, 1, 30)
+    deals = spark.createDataFrame(
+        [("D1", 1, close, 100.0, False), ("D2", 2, close, 30.0, False), ("D3", 1, close, 7.0, True)],
+        "deal_id string, user_id bigint, close_date timestamp_ntz, deal_value double, is_open_deal boolean",
+    )
+    touches = [("E1", 14, "a"), ("E2", 7, "b"), ("E3", 7, "b"), ("E4", 0, "c"), ("E5", 31, "d"), ("E6", -1, "d")]
+    events = spark.createDataFrame(
+        [(event, close - dt.timedelta(days=age), 1, channel) for event, age, channel in touches],
+        "event_id string, timestamp timestamp_ntz, user_id bigint, utm_channel string",
+    )
+    compared = attribution.compare_models(deals, events)
+    found = {r["channel"]: tuple(r)[1:] for r in compared.collect()}
+    # Weights by age: 1/4 for a, 1/2 twice for b, 1 for c; together 9/4.
+    assert found.keys() == {"a", "b", "c", None}
+    assert found["a"] == pytest.approx((100, 0, 25, 100 / 9, 40, 100))
+    assert found["b"] == pytest.approx((0, 0, 50, 400 / 9, 20, 50))
+    assert found["c"] == pytest.approx((0, 100, 25, 400 / 9, 40, 100))
+    assert found[None] == pytest.approx((30, 30, 30, 30, 30, 0))
+    plan = compared._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2, "deals with events, and deals with their credits"
