@@ -6,6 +6,10 @@ source's documents the expected copies are summed up, one random offset is
 added, and a document is taken once for each whole number that its stretch of
 the sum crosses. So every document is taken the rounded-down or rounded-up
 number of times, and a source's total cannot drift.
+
+A document that is large beside its source's target would move the total by
+much. Such documents are given whole expected copies, which the offset doesn't
+change, and what they leave of the target is spread over the others.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 #: Columns whose hash orders the documents of one size.
 ORDERED_BY = ("doc_id", "source", "text")
-#: Evenly spaced offsets tried per source, from a random first one.
-OFFSETS = 16
+#: Documents above this share of their source's target get whole expected copies.
+LARGE = 0.01
 
 
 def source_targets(
@@ -72,11 +76,11 @@ def mix_sources(
 
     ``size`` counts words (null or empty text: 0, taken 0 words). Documents
     are ordered by size inside their source, so that each size is sampled at
-    the same rate. One very long document can still move a small source's
-    total, so of 16 offsets the one that comes nearest to the target is used.
-    Repeated rows each count; an empty table gives no rows. ``mark`` tells rows
-    apart that differ in ``told_apart_by``; other columns of ``docs`` are not
-    read. The same table and seed give the same mix.
+    the same rate. A source's total misses its target by about the size of one
+    document that isn't large, at most; a source of few documents by its
+    smallest. Repeated rows each count; an empty table gives no rows. ``mark``
+    tells rows apart that differ in ``told_apart_by``; other columns of
+    ``docs`` are not read. The same table and seed give the same mix.
     """
     sized = saved(
         docs.select(
@@ -88,48 +92,83 @@ def mix_sources(
         ),
         "mixing",
     )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    rows = sized.count()
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = source_targets(sizes, weights, most_copies).withColumn("rate", rate)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**31)) / F.lit(float(2**31))
+    targets = source_targets(sizes, weights, most_copies).withColumn("offset", offset)
+    aimed = saved(_by_source(sized, targets), "mixing")
+    is_large = F.col("size") > LARGE * F.col("target")
+    large = saved(whole_copies(aimed.filter(is_large), int(most_copies)), "mixing")
+
+    given = large.groupBy("source").agg(
+        F.sum("size").alias("large_size"), F.sum(F.col("copies") * F.col("size")).alias("given")
+    )
+    rest = F.col("source_size") - F.coalesce("large_size", F.lit(0))
+    rate = (F.col("target") - F.coalesce("given", F.lit(0))) / F.greatest(rest, F.lit(1))
+    rates = targets.join(given.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), rate)).alias("rate")
+    )
+    others = aimed.filter(~is_large)
     numbered = number_rows(
-        sized,
+        others,
         ["source"],
         F.col("order"),
-        rows,
+        others.count(),
         "place",
         band=F.floor(8 * F.log2(F.col("size") + 1.0)),
         within=[F.col("size"), F.col("order"), F.col("mark")],
     )
-    placed = saved(
-        numbered.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of"),
-        "mixing",
-    )
-    first = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**31)) / F.lit(float(2**31))
-    tried = placed.groupBy("source", "target").agg(
-        *[F.sum(F.col("size") * _copies(first + j / OFFSETS)).alias(f"w{j}") for j in range(OFFSETS)]
-    )
-    misses = [
-        F.struct(F.abs(F.col(f"w{j}") - F.col("target")).alias("miss"), (first + j / OFFSETS).alias("offset"))
-        for j in range(OFFSETS)
-    ]
-    offsets = tried.select(F.col("source").alias("of"), F.least(*misses)["offset"].alias("offset"))
+    columns = ["doc_id", "mark", "size", "source_size", "target"]
     return (
-        placed.join(offsets, F.col("source").eqNullSafe(F.col("of")))
-        .select("doc_id", "mark", "size", "source_size", "target", _copies(F.col("offset")).alias("copies"))
+        _by_source(numbered, rates)
+        .select(*columns, _crossed(F.col("place"), F.col("rate"), F.col("offset")).alias("copies"))
+        .unionByName(large.select(*columns, "copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
 
+def whole_copies(large: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
+    """Add ``copies``, whole numbers that keep each source's running total on its target.
+
+    From the largest document down, each one gets as many copies as the words
+    due so far hold, rounded by the source's random ``offset``; what is over or
+    missing passes to the next. A source has at most ``1 / LARGE`` times its
+    size over its target of such documents, whatever the table holds.
+    """
+    order = Window.partitionBy("source").orderBy(F.desc("size"), "order", "mark")
+    ranked = large.withColumn("nth", F.row_number().over(order) - 1)
+    dealt = (
+        ranked.withColumn("rate", F.col("target") / F.col("source_size"))
+        .groupBy("source", "rate", "offset")
+        .agg(F.sort_array(F.collect_list(F.struct("nth", "size"))).alias("sizes"))
+        .withColumn(
+            "dealt",
+            F.expr(
+                f"""aggregate(sizes, named_struct('due', 0D, 'copies', CAST(array() AS array<bigint>)),
+                    (done, next) -> transform(
+                        array(greatest(0L, least({most_copies}L, CAST(
+                            floor((done.due + rate * next.size) / next.size + offset) AS bigint)))),
+                        n -> named_struct('due', done.due + (rate - n) * next.size, 'copies', done.copies || array(n))
+                    )[0],
+                    done -> done.copies)"""
+            ),
+        )
+    )
+    return _by_source(ranked, dealt.select("source", "dealt")).withColumn("copies", F.expr("dealt[nth]")).drop("dealt", "nth")
+
+
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each row with its source's values; a null source is one too."""
+    return rows.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
 def _mark(seed: int, columns: Sequence[str]) -> Column:
     """A hash that orders documents, or tells them apart."""
     return F.xxhash64(F.lit(seed), *[F.col(f"`{column}`") for column in columns])
 
 
-def _copies(offset: Column) -> Column:
+def _crossed(place: Column, rate: Column, offset: Column) -> Column:
     """Whole numbers that the document's stretch of expected copies crosses."""
-    upto = F.floor((F.col("place") + 1) * F.col("rate") + offset)
-    return (upto - F.floor(F.col("place") * F.col("rate") + offset)).cast("long")
+    return (F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)).cast("long")
 
 
 def mix_sources_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,16 +8,21 @@ third of the table is still numbered by many tasks.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-#: Rows aimed at per block, and the most blocks that one group is cut into.
+#: Least rows aimed at per block.
 BLOCK_ROWS = 4096
-MAX_BLOCKS = 4096
 
 
 def blocks_for(rows: int) -> int:
-    """Number of hash blocks for a table of ``rows`` rows."""
-    return max(1, min(MAX_BLOCKS, -(-rows // BLOCK_ROWS)))
+    """Number of hash blocks for a table of ``rows`` rows.
+
+    In large tables both the blocks and the rows in each grow with the root of
+    ``rows``, so neither a block nor the list of blocks outgrows a task.
+    """
+    return max(1, -(-rows // max(BLOCK_ROWS, isqrt(rows))))
 
 
 def number_rows(

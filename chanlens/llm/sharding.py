@@ -10,6 +10,9 @@ got in a random order again.
 
 from __future__ import annotations
 
+from decimal import Decimal, localcontext
+from math import factorial, isqrt
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -18,13 +21,16 @@ from .store import saved
 from .words import text_or_empty
 
 SHARDS = 16
+#: Most rows of the communication matrix, which the driver draws.
+SENDERS = 4096
+PI = Decimal("3.1415926535897932384626433832795028841971693993751")
 
 
 def communication_matrix(block_rows: list[int], shards: int, seed: int) -> list[list[int]]:
     """Rows that each block sends to each shard, by one hypergeometric draw.
 
     Row sums are ``block_rows``; column sums differ by at most one. The matrix
-    has at most 4096 rows whatever the table's size.
+    has at most ``SENDERS`` rows whatever the table's size.
     """
     rng = np.random.default_rng(seed)
     total = sum(block_rows)
@@ -47,11 +53,45 @@ def _hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -
         return low
     if max(good, bad) < 10**9:
         return int(rng.hypergeometric(good, bad, drawn))
-    # numpy draws from fewer than 1e9 rows; beyond, the normal law is as close as rounding.
-    n = good + bad
-    mean = drawn * good / n
-    spread = (mean * (bad / n) * ((n - drawn) / (n - 1))) ** 0.5
-    return int(min(high, max(low, round(rng.normal(mean, spread)))))
+    return _drawn_by_inversion(rng.random(), good, bad, drawn)
+
+
+def _drawn_by_inversion(u: float, good: int, bad: int, drawn: int) -> int:
+    """The hypergeometric count at ``u`` of the distribution function, for populations of any size.
+
+    numpy draws from fewer than 10^9 rows. Here the chance of the likeliest
+    count comes from factorials in 50 digits, and the others from the ratio of
+    neighbours, out to 12 standard deviations; beyond lies less than a double
+    can tell from 0.
+    """
+    n, low, high = good + bad, max(0, drawn - bad), min(good, drawn)
+    mode = (drawn + 1) * (good + 1) // (n + 2)
+    reach = 30 + 12 * isqrt(drawn * good // n * bad // n + 1)
+    first, last = max(low, mode - reach), min(high, mode + reach)
+    x = np.arange(first, last, dtype=float)
+    steps = np.log((good - x) / (x + 1)) + np.log((drawn - x) / (bad - drawn + x + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    chances = np.exp(logs - logs[mode - first] + _log_chance(mode, good, bad, drawn))
+    return first + min(int(np.searchsorted(np.cumsum(chances), u)), last - first)
+
+
+def _log_chance(x: int, good: int, bad: int, drawn: int) -> float:
+    """Logarithm of the chance that ``x`` of ``drawn`` rows are good."""
+    with localcontext() as exact:
+        exact.prec = 50
+        ways = [(good, x), (bad, drawn - x)]
+        chosen = sum(_log_factorial(n) - _log_factorial(k) - _log_factorial(n - k) for n, k in ways)
+        n = good + bad
+        return float(chosen - _log_factorial(n) + _log_factorial(drawn) + _log_factorial(n - drawn))
+
+
+def _log_factorial(n: int) -> Decimal:
+    """Exact below 200, by Stirling's series above (error under 1e-18)."""
+    if n < 200:
+        return Decimal(factorial(n)).ln()
+    x = Decimal(n)
+    series = 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7)
+    return x * x.ln() - x + (2 * PI * x).ln() / 2 + series
 
 
 def shuffle_into_shards(
@@ -65,14 +105,14 @@ def shuffle_into_shards(
     same result; an empty table gives no rows.
     """
     rows = docs.count()
-    blocks = blocks_for(rows)
+    blocks = min(SENDERS, blocks_for(rows))
     dealt = docs.withColumn(
         "_from", F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(blocks)).cast("int")
     ).withColumn("_mark", F.xxhash64(F.lit(seed + 1), *identity))
     counted = {r["_from"]: r["count"] for r in dealt.groupBy("_from").count().collect()}
     matrix = communication_matrix([counted.get(b, 0) for b in range(blocks)], shards, seed)
     ends = np.cumsum(np.array(matrix, dtype=np.int64), axis=1)
-    numbered = number_rows(dealt, ["_from"], F.col("_mark"), 0, "_place")
+    numbered = number_rows(dealt, ["_from"], F.col("_mark"), rows // blocks, "_place")
     bounds = docs.sparkSession.range(1).select(
         F.posexplode(
             F.from_json(F.lit(str(ends.tolist())), "array<array<bigint>>")

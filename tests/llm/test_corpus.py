@@ -6,6 +6,7 @@ All texts, keys and insults here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -147,6 +148,22 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert targets == pytest.approx({"a": 242.5, "b": 485.0, "c": 30.0, None: 242.5})
 
 
+def test_small_sources_meet_their_targets(spark):
+    """Sources of 50 to 400 documents whose sizes differ by a thousand times, and one of a single document."""
+    rng = random.Random(9)
+    rows = [(s, int(10 ** rng.uniform(1, 4))) for s, n in (("a", 50), ("b", 60), ("c", 400), (None, 50)) for _ in range(n)]
+    rows = [(i, source, "w " * size) for i, (source, size) in enumerate([*rows, ("d", 700)])]
+    docs = saved(spark.createDataFrame(rows, "doc_id bigint, source string, text string"), "test")
+    source = {i: s for i, s, _ in rows}
+    for seed in range(4):
+        totals, targets = Counter(), {}
+        for r in mixing.mix_sources(docs, seed=seed).collect():
+            assert 0 <= r["copies"] <= 3
+            totals[source[r["doc_id"]]] += r["taken"]
+            targets[source[r["doc_id"]]] = r["target"]
+        assert all(abs(totals[s] - targets[s]) <= 0.02 * targets[s] for s in ("a", "b", "c", None)), (totals, targets)
+
+
 def test_shards_have_exact_sizes(docs, rows):
     narrow = docs.select("doc_id", "length")
     placed = sharding.shuffle_into_shards(narrow, [F.col("doc_id")], shards=5).collect()
@@ -165,6 +182,19 @@ def test_communication_matrix_sums():
     assert huge.sum(axis=0).tolist() == [2 * 10**9] * 2
 
 
+def test_draws_from_huge_populations_keep_their_law():
+    """Inversion agrees with counting all draws, and with the known mean and spread of large ones."""
+    ways = [math.comb(7, x) * math.comb(5, 6 - x) for x in range(1, 7)]
+    ends = np.cumsum(ways) / math.comb(12, 6)
+    for x, end in enumerate(ends, 1):
+        assert sharding._drawn_by_inversion(end - 1e-9, 7, 5, 6) == x
+    good, bad, drawn = 10**11, 15 * 10**11, 3 * 10**8
+    rng = np.random.default_rng(3)
+    found = np.array([sharding._drawn_by_inversion(rng.random(), good, bad, drawn) for _ in range(400)], dtype=float)
+    mean, spread = drawn / 16, (drawn / 16 * 15 / 16) ** 0.5
+    assert abs(found.mean() - mean) < 4 * spread / 20 and 0.85 < found.std() / spread < 1.15
+
+
 def test_quality_rule_counts(docs, rows):
     judged = {r["doc_id"]: r for r in rules.judge(docs).collect()}
     for i, text, *_ in rows:
@@ -186,6 +216,31 @@ def test_clutter_lines_go(spark):
     assert row["cleaned"] == f"{prose_line}\n{prose_line}x" and row["n_symbols"] == 3
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "오늘 서울에서 열린 회의에서 KBS 기자는 새로운 계획을 발표했다고 전했다. " * 5,
+        "आज दिल्ली में BBC ने नई योजना की घोषणा की और लोगों ने इसका स्वागत किया। " * 5,
+        "أعلنت وكالة BBC اليوم عن خطة جديدة في المدينة ورحب الناس بها كثيرا. " * 5,
+        "She wanted to read more, so she asked the clerk where one could log in and wait for the books to arrive. " * 2,
+    ],
+)
+def test_prose_of_any_script_stays(spark, line):
+    """Acronyms in scripts without case aren't shouting, and prose may say "read more"; the texts are made up."""
+    text = "\n".join(f"{n} {line}" for n in range(8))
+    (row,) = rules.judge(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row["lost"] == 0
+
+
+def test_menus_without_signs_go(spark):
+    menu = "\n".join(f"{name} {i}" for i in range(12) for name in ("Home", "About us", "Our products", "Contact"))
+    few = "Title\n\nBy the author\nIt was quiet, and nobody had come.\nPart one\nThen they came."
+    rows = [(1, menu), (2, few), (3, f"{few}\n{menu}\n{few}")]
+    judged = rules.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["cleaned"] for r in judged} == {1: "", 2: few, 3: few + few.removeprefix("Title")}
+    assert not judged[0]["kept"]
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
