@@ -24,18 +24,22 @@ TYPES = {
 
 
 def map_batches(
-    df: DataFrame, rows_of: Callable[[dict[str, list]], Iterable[tuple]], schema: dict[str, str]
+    df: DataFrame,
+    rows_of: Callable[[dict[str, list]], Iterable[tuple]],
+    schema: dict[str, str],
+    at_once: int | None = None,
 ) -> DataFrame:
     """Rows that ``rows_of`` makes from each batch's columns, given as lists.
 
     Rows are passed on in batches of a few thousand, so an input batch may give
-    any number of them.
+    any number of them. With ``at_once``, only so many input rows are turned
+    into Python objects at a time.
     """
 
     types = pa.schema([(name, TYPES[kind]) for name, kind in schema.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole, at_once or whole.num_rows)):
             columns = {name: batch.column(name).to_pylist() for name in batch.schema.names}
             rows: list[tuple] = []
             for row in rows_of(columns):
@@ -49,6 +53,11 @@ def map_batches(
     return df.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in schema.items()))
 
 
+def _parts(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    for start in range(0, batch.num_rows, max(1, rows)):
+        yield batch.slice(start, rows)
+
+
 def _batch(rows: list[tuple], types: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, type=field.type) for column, field in zip(zip(*rows), types)], schema=types

@@ -54,7 +54,7 @@ class _Chunks(dict):
     early, so the first ``most`` that a process meets are remembered.
     """
 
-    most = 600_000
+    most = 300_000
 
     def __init__(self, encoding, before: str):
         self.encoding, self.before = encoding, before
@@ -114,7 +114,7 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str, sequence: int = SEQUENCE,
                 row = (doc_id, piece, start, length, zlib.crc32(part.tobytes()))
                 yield (*row, part.astype(np.int32)) if with_ids else row
 
-    return map_batches(docs.select("doc_id", "text"), pieces, schema)
+    return map_batches(docs.select("doc_id", "text"), pieces, schema, at_once=64)
 
 
 def plan_bins(pieces: dict[int, int], sequence: int) -> list[tuple[int, list[int]]]:

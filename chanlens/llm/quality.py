@@ -119,13 +119,18 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], rou
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> CoTrained:
-    """Train on a bounded sample of labelled documents and as many others."""
+    """Train on a bounded sample of labelled documents and as many others.
+
+    Without any labelled document the model knows nothing and scores all 0.5.
+    """
     columns = [content("text").alias("content"), "lang", "source", "n_chars"]
     # One label per document, the better one if they differ, keeps the sample small enough to broadcast.
-    one_each = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    one_each = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("_label"))
     marked = thinned(one_each, "doc_id", MOST_LABELLED)
-    known = docs.join(F.broadcast(marked), "doc_id").select("doc_id", "quality", *columns).sort("doc_id", "quality").collect()
-    others = thinned(docs, "doc_id", MOST_POOL).join(labels.select("doc_id"), "doc_id", "left_anti")
+    known = docs.join(F.broadcast(marked), "doc_id").select("doc_id", "_label", *columns).sort("doc_id", "_label").collect()
+    if not known:
+        return CoTrained(np.zeros(len(content_features("")) + 1), np.zeros(len(page_features("", "", 0)) + 1), np.zeros(3))
+    others = thinned(docs.filter("doc_id IS NOT NULL"), "doc_id", MOST_POOL).join(labels.select("doc_id"), "doc_id", "left_anti")
     pool = others.select("doc_id", *columns).sort("doc_id").collect()
 
     def views(rows: list) -> list[np.ndarray]:
@@ -134,9 +139,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> CoTrained:
             np.array([page_features(r["lang"], r["source"], r["n_chars"]) for r in rows], dtype=float).reshape(len(rows), -1),
         ]
 
-    if not known:
-        raise ValueError("no labelled documents to learn quality from")
-    return co_train(views(known), np.array([r["quality"] for r in known], dtype=float), views(pool) if pool else views(known[:0]))
+    return co_train(views(known), np.array([r["_label"] for r in known], dtype=float), views(pool) if pool else views(known[:0]))
 
 
 def score_quality(docs: DataFrame, model: CoTrained) -> DataFrame:

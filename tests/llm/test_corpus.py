@@ -396,6 +396,20 @@ def test_documents_may_have_a_column_named_like_the_label(spark, docs, labels):
     assert kept.columns == named.columns and kept.filter("toxic = 'mine'").count() == kept.count() > 0
 
 
+def test_quality_of_odd_tables(spark, docs, labels):
+    """A column named like the label, rows without an id, repeated rows, and tables without documents or labels."""
+    named = docs.withColumn("quality", F.lit("theirs")).unionByName(
+        docs.withColumn("quality", F.lit("theirs")).withColumn("doc_id", F.lit(None).cast("bigint"))
+    )
+    doubled = named.unionByName(named)
+    scored = quality.score_quality(doubled, quality.learn(doubled, labels))
+    assert scored.filter("score BETWEEN 0 AND 1 AND quality = 'theirs'").count() == 4 * docs.count()
+    assert scored.groupBy("doc_id", "text", "lang", "source").agg(F.count_distinct("score").alias("n")).filter("n > 1").isEmpty()
+    for some, known in ((docs, labels.limit(0)), (docs.limit(0), labels)):
+        model = quality.learn(some, known)
+        assert quality.score_quality(docs, model).filter("score != 0.5").isEmpty()
+
+
 def test_held_out_accuracy(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{root}/labels.parquet")
