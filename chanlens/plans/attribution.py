@@ -6,14 +6,13 @@ channel, from 30 days before the close up to the close. Touches are ordered
 by timestamp, then event_id (NULLs last). Deals without touches are
 credited to a row with channel NULL.
 
-Every rule-based model is a set of aggregates: per deal (touch count, first
-and last touch, total decay weight) and per (deal, channel) (touch count,
-decay weight). A deal's share for a channel follows from those, so no deal's
-touches are ever gathered in one place, and a very active buyer is reduced
-by partial aggregation before any shuffle. The Markov model needs only the
-transition counts between channels; the Shapley model, whose game counts
-deals whose channel set is covered, reduces to an equal split of each deal
-among its distinct channels.
+Events are joined to deals once and reduced to a row per deal and channel, from
+which every rule-based model's share follows. So no deal's touches are ever
+gathered in one place, and a very active buyer is reduced by partial
+aggregation before any shuffle. The Markov model needs only the transition
+counts between channels; the Shapley model, whose game counts deals whose
+channel set is covered, reduces to an equal split of each deal among its
+distinct channels.
 """
 
 from __future__ import annotations
