@@ -84,16 +84,20 @@ def collapsed_path(
         df.withColumn("_chunk", time_chunk(ts, chunk_seconds))
         .groupBy(*group, "_chunk")
         .agg(F.sort_array(F.collect_list(F.struct(key.alias("k"), F.col(value).alias("v")))).alias("_s"))
-        .select(*group, "_chunk", _collapse(F.transform("_s", lambda s: s["v"])).alias("_a"))
+        .select(*group, "_chunk", F.transform("_s", lambda s: s["v"]).alias("_v"))
+        .select(*group, "_chunk", _collapse("_v").alias("_a"))
     )
     per_group = per_chunk.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_a").alias("a")))).alias("_parts")
     )
-    return per_group.select(
-        *group, _collapse(F.flatten(F.transform("_parts", lambda p: p["a"]))).alias("path")
-    )
+    joined = per_group.select(*group, F.flatten(F.transform("_parts", lambda p: p["a"])).alias("_v"))
+    return joined.select(*group, _collapse("_v").alias("path"))
+
 
+def _collapse(array: str) -> Column:
+    """Drop every element equal to the element before it.
 
-def _collapse(arr: Column) -> Column:
-    """Drop every element equal to the element before it."""
-    return F.filter(arr, lambda x, i: (i == 0) | (x != F.element_at(arr, i)))
+    Takes the name of a computed column: an expression would be computed anew
+    for each element, so time would grow with the square of the length.
+    """
+    return F.filter(array, lambda x, i: (i == 0) | (x != F.element_at(array, i)))

@@ -14,6 +14,7 @@ import itertools
 import json
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -137,6 +138,20 @@ def test_previous_value_and_paths_across_chunks(spark):
     assert paths == {"g": ["A", "B", "A", "C", "A"], "h": ["Z"]}
 
 
+def test_paths_of_very_long_journeys_take_time_in_proportion(spark):
+    n = 150_000
+    steps = spark.range(n).select(
+        F.lit("g").alias("g"),
+        (F.lit(t(1)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))).alias("ts"),
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 2, "B").otherwise("A").alias("v"),
+    )
+    started = time.monotonic()
+    path = collapsed_path(steps, ["g"], "ts", "id", "v").first()["path"]
+    assert path == ["A", "B"] * (n // 3)
+    assert time.monotonic() - started < 60
+
+
 def _deals_and_events(spark):
     deals = [
         ("D1", 1, t(20), 100.0, "r", "s", False),
