@@ -14,28 +14,20 @@ from chanlens.functions.numeric import MONEY, exact_sum
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and exact distinct values of every column of every table.
 
-    One aggregate per table computes all of its columns at once; the wide
-    result is turned into one row per column with ``inline``.
+    Each column is counted per value, then summed up. A task thus holds the
+    values of one column only, and a columnar source is read once.
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            col = F.col(f"`{c}`")
-            aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
-            aggs.append(F.count_distinct(col).alias(f"_d{i}"))
-        stats = df.agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col("_rows").cast("long").alias("n_rows"),
-                F.col(f"_n{i}").cast("long").alias("n_nulls"),
-                F.col(f"_d{i}").cast("long").alias("n_distinct"),
+        for c in df.columns:
+            per_value = df.groupBy(F.col(f"`{c}`").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(
+                per_value.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
+                    F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_nulls"),
+                    F.count("v").cast("long").alias("n_distinct"),
+                ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "n_rows", "n_nulls", "n_distinct")
             )
-            for i, c in enumerate(df.columns)
-        ]
-        parts.append(stats.select(F.inline(F.array(*rows))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -36,3 +36,9 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_text(df)
     assert "ReadSchema: struct<event_id:string" in plan
     assert "page_url" not in plan and "received_at" not in plan
+
+
+def test_distinct_counts_do_not_multiply_rows(spark, data_root):
+    root = data_dir("sf0.001")
+    for df in (jobs.column_profile(spark, root),):
+        assert "Expand" not in plan_text(df)
