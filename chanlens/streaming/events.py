@@ -328,7 +328,8 @@ def sessions(
     """Run the streaming sessions job; returns the folder of its tables.
 
     ``root/open/batch=N`` holds the counted rows of sessions that may still
-    grow after batch N; ``root/closed/batch=N`` the sessions batch N closed.
+    grow after batch N; ``root/closed/batch=N`` the sessions batch N closed;
+    ``root/built/batch=N`` all sessions that it built, closed or not.
     """
     sink = DedupeSink(f"{root}/dedupe")
     event_cols = ["event_id", "timestamp", "user_id", "event_type", "utm_channel", "revenue"]
@@ -348,16 +349,11 @@ def sessions(
         built = sessionize(pool, gap_seconds).withColumn(
             "_closed", horizon.isNotNull() & (micros_between("session_end", horizon) > limit_us)
         )
-        closed = built.where("_closed").select(*SESSION_COLUMNS)
-        _write_batch(closed, f"{root}/closed", batch_id)
-        still_open = built.where(~F.col("_closed")).select("user_id", "session_start", "session_end")
-        keep = pool.alias("p").join(
-            still_open.alias("s"),
-            (F.col("p.user_id") == F.col("s.user_id"))
-            & (F.col("p.timestamp") >= F.col("s.session_start"))
-            & (F.col("p.timestamp") <= F.col("s.session_end")),
-            "left_semi",
-        )
+        built = spark.read.parquet(_write_batch(built, f"{root}/built", batch_id))
+        _write_batch(built.where("_closed").select(*SESSION_COLUMNS), f"{root}/closed", batch_id)
+        # Sessions close in time order, so a user's open ones are the last ones.
+        open_from = built.where(~F.col("_closed")).groupBy("user_id").agg(F.min("session_start").alias("_from"))
+        keep = pool.join(open_from, "user_id").where(F.col("timestamp") >= F.col("_from")).select(*event_cols)
         _write_batch(keep, f"{root}/open", batch_id)
         _mark_done(spark, root, batch_id)
 
