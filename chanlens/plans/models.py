@@ -47,7 +47,11 @@ USER_FEATURES = [
 
 
 def user_features(events: DataFrame, deals: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Behaviour of each known user strictly before ``cutoff``."""
+    """Behaviour of each known user strictly before ``cutoff``.
+
+    Days and channels are made distinct apart from the sums, so that a task
+    holds one row per user for these.
+    """
     c = F.lit(cutoff).cast("timestamp_ntz")
     ev = events.where(F.col("user_id").isNotNull() & (F.col("timestamp") < c))
     week_before = c - F.expr("INTERVAL 7 DAYS")
@@ -57,10 +61,8 @@ def user_features(events: DataFrame, deals: DataFrame, cutoff: dt.datetime) -> D
         F.count_if(F.col("event_type") == "signup").alias("su"),
         F.count_if(F.col("event_type") == "purchase").alias("pu"),
         money_sum(F.when(F.col("event_type") == "purchase", F.col("revenue"))).alias("rev"),
-        F.count_distinct(F.to_date("timestamp")).alias("active_days"),
         F.max("timestamp").alias("last_ts"),
         F.min("timestamp").alias("first_ts"),
-        F.count_distinct("utm_channel").alias("n_channels"),
         F.avg(F.col("utm_channel").isin(list(PAID_CHANNELS)).cast("double")).alias("paid_share"),
         F.count_if(F.col("timestamp") >= week_before).alias("recent_events"),
     )
@@ -69,7 +71,11 @@ def user_features(events: DataFrame, deals: DataFrame, cutoff: dt.datetime) -> D
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("closed_deals"))
     )
-    return agg.join(closed, "user_id", "left").select(
+    days = ev.select("user_id", F.to_date("timestamp").alias("day")).distinct()
+    days = days.groupBy("user_id").agg(F.count("day").alias("active_days"))
+    channels = ev.select("user_id", "utm_channel").distinct()
+    channels = channels.groupBy("user_id").agg(F.count("utm_channel").alias("n_channels"))
+    return agg.join(days, "user_id").join(channels, "user_id").join(closed, "user_id", "left").select(
         "user_id",
         F.log1p("n").alias("log_events"),
         F.log1p("pv").alias("log_page_views"),

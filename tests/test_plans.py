@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chanlens import jobs
+from chanlens.plans import models
 from compare import data_dir
 
 JOBS = [
@@ -40,5 +41,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 def test_distinct_counts_do_not_multiply_rows(spark, data_root):
     root = data_dir("sf0.001")
-    for df in (jobs.column_profile(spark, root), jobs.top_landing_pages(spark, root)):
+    features = models.user_features(
+        jobs.int_web_events(spark, root), jobs.int_crm_sales(spark, root), models.PROPENSITY_CUTOFF
+    )
+    for df in (jobs.column_profile(spark, root), jobs.top_landing_pages(spark, root), features):
         assert "Expand" not in plan_text(df)
