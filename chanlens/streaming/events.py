@@ -45,14 +45,16 @@ LATENESS_HOURS = 48
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def read_event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw events arriving as Parquet files in ``landing``, oldest first."""
-    return (
-        spark.readStream.schema(RAW_EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
+def read_event_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Raw events arriving as Parquet files in ``landing``, oldest first.
+
+    With ``files_per_batch=None`` a batch takes all files that have arrived. Use
+    it when a delivery comes in several files that are in no order.
+    """
+    stream = spark.readStream.schema(RAW_EVENT_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
